@@ -346,3 +346,63 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 def web_events_unpacked(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised web-event lines (fields unpacked, case rules applied)."""
     return normalize_web_events(read_source(spark, folder, "web_events"))
+
+
+# -- the whole load, storage and exports ----------------------------------------
+
+SAMPLE_SQL = """
+SELECT f.price_tier, c.is_premium, COUNT(*) AS orders, ROUND(SUM(f.amount_usd), 2) AS amount_usd
+FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id
+GROUP BY f.price_tier, c.is_premium
+"""
+
+
+def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.plans.pipeline import extract_sources as count_sources
+    from cartflow.sources.tables import ShopSources
+
+    return count_sources(ShopSources.from_folder(spark, folder))
+
+
+def etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly load: stores the four tables, appends this run's reject log, reports rows written."""
+    from cartflow.plans.pipeline import run_load
+
+    store = TableStore(spark)
+    return run_load(nightly_load(spark, folder), store, f"{store.root}/reject_log")
+
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.plans.pipeline import load_star_schema as store_tables
+
+    return store_tables(nightly_load(spark, folder), TableStore(spark))
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the product dimension as CSV (header, no index) and returns it as read back."""
+    from cartflow.sinks.exports import read_csv, write_csv
+
+    store = TableStore(spark)
+    dim = nightly_load(spark, folder).dim_products.drop("line_no")
+    path = f"{store.root}/exports/dim_products_csv"
+    write_csv(dim, path)
+    return read_csv(spark, path, dim.schema)
+
+
+def sql_over_tables(spark: SparkSession, folder: str, sql: str = SAMPLE_SQL) -> DataFrame:
+    """Stores the output tables and runs ``sql`` over them (tables visible by their names)."""
+    from cartflow.plans.pipeline import run_sql, store_star_schema
+
+    store = TableStore(spark)
+    store_star_schema(nightly_load(spark, folder), store)
+    return run_sql(spark, store, sql)
+
+
+def export_to_database(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Replaces the four output tables in the JDBC database at ``url`` and reports the rows read back."""
+    from cartflow.plans.pipeline import STAR_TABLES, store_star_schema
+    from cartflow.sinks.exports import read_jdbc_counts, write_jdbc
+
+    stored = store_star_schema(nightly_load(spark, folder), TableStore(spark))
+    write_jdbc(stored, url, properties)
+    return read_jdbc_counts(spark, list(STAR_TABLES), url, properties)
