@@ -83,15 +83,23 @@ def tag_returns(returns: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFra
     return returns.withColumn("reject_reason", F.when(null_any, null_reason))
 
 
-def first_line_flag(orders: DataFrame, key: str = "order_id") -> DataFrame:
+def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame | None = None) -> DataFrame:
     """Add ``is_first``: true on the earliest line (by ``line_no``) of each key; null keys form one group.
 
     The earliest line per key is a grouped ``min`` with map-side partial
-    aggregation, joined back with null-safe equality.
+    aggregation, joined back with null-safe equality.  ``seen`` optionally
+    holds keys (column ``key``, null allowed) met on earlier lines outside
+    ``orders``; lines with such a key are never first.
     """
     first = orders.groupBy(F.col(key).alias("_first_key")).agg(F.min("line_no").alias("_first_line"))
     joined = orders.join(first, orders[key].eqNullSafe(first["_first_key"]), "inner")
-    return joined.withColumn("is_first", F.col("line_no") == F.col("_first_line")).drop("_first_key", "_first_line")
+    is_first = F.col("line_no") == F.col("_first_line")
+    if seen is not None:
+        earlier = seen.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
+        joined = joined.join(earlier, joined[key].eqNullSafe(earlier["_seen_key"]), "left")
+        is_first = is_first & F.col("_seen").isNull()
+        joined = joined.drop("_seen_key")
+    return joined.withColumn("is_first", is_first).drop("_first_key", "_first_line", "_seen")
 
 
 def tag_orders(
@@ -100,14 +108,17 @@ def tag_orders(
     kept_products: DataFrame,
     rates: DataFrame,
     cfg: ShopConfig = DEFAULT_CONFIG,
+    seen_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Normalised order lines with typed helper columns and ``reject_reason``.
 
     ``customers`` are normalised customer records and ``kept_products`` the
     catalogue lines that passed their own rules.  Helper columns: ``_quantity``
     (bigint), ``_amount`` (double), ``_order_date`` (date), ``_rate`` (double).
+    ``seen_ids`` holds order ids of earlier lines processed before these
+    (incremental and streaming loads); a line repeating one is a duplicate.
     """
-    df = first_line_flag(orders)
+    df = first_line_flag(orders, seen=seen_ids)
     cust = _key_marker(customers, "customer_id", "_known_customer")
     prod = _key_marker(kept_products, "product_id", "_known_product")
     df = df.join(cust, df["customer_id"] == cust["_known_customer"], "left")

@@ -52,7 +52,7 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def list_tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database))
