@@ -406,3 +406,52 @@ def export_to_database(spark: SparkSession, folder: str, url: str, properties: d
     stored = store_star_schema(nightly_load(spark, folder), TableStore(spark))
     write_jdbc(stored, url, properties)
     return read_jdbc_counts(spark, list(STAR_TABLES), url, properties)
+
+
+# -- graphs, sketches and models ------------------------------------------------
+
+def shared_session_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.operators.graph import shared_session_customer_groups as groups
+
+    return groups(nightly_load(spark, folder).kept_web)
+
+
+def approx_sessions_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.operators.sketches import approx_distinct_per_group
+
+    kept = nightly_load(spark, folder).kept_web
+    return approx_distinct_per_group(kept, ["customer_id"], "session", "sessions_estimate")
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.operators.sketches import approx_distinct
+    from cartflow.plans.web import with_day
+
+    days = with_day(nightly_load(spark, folder).kept_web)
+    return days.groupBy("day").agg(
+        approx_distinct(F.col("customer_id")).alias("customers_estimate"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from cartflow.operators.sketches import approx_quantiles
+
+    fact = nightly_load(spark, folder).fact_sales
+    return approx_quantiles(fact, ["currency"], "amount_usd", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
+
+
+def approx_top_viewed_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    from cartflow.operators.sketches import top_counts
+
+    views = nightly_load(spark, folder).kept_web.where(F.col("event") == "view")
+    return top_counts(views, "product_id", k, "views_estimate")
+
+
+def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits the returns model on all kept sales and scores every sales row."""
+    from cartflow.plans.returns_model import fit_return_model, return_features, score_returns
+
+    load = nightly_load(spark, folder)
+    feats = return_features(load.sales_pairs, load.dim_customers)
+    model = fit_return_model(feats)
+    return score_returns(model, feats)
