@@ -11,10 +11,9 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (the White_Space property under ``(?U)``) plus the four
-# information separators U+001C..U+001F, which Python's ``str.strip`` also
-# removes.  Anchored at both ends so inner spaces stay.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Every character Python's ``str.isspace`` accepts (Unicode White_Space plus the
+# information separators U+001C..U+001F); none lies above U+3000.
+UNICODE_WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +21,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; blank text becomes ''."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; blank text becomes ''.
+
+    ``btrim`` with an explicit character set runs without a regex engine.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def null_tokens(c: Column | str, tokens: Iterable[str]) -> Column:
@@ -58,11 +60,13 @@ def title_case(c: Column | str) -> Column:
 def kv_value(c: Column | str) -> Column:
     """Value of a ``key=value`` log field.
 
-    The field is stripped, the text between its first and second '=' is taken
-    ('' when nothing follows the '='; null when there is no '='), and that is
-    stripped again.  The key name is ignored.
+    The text between the field's first and second '=' is taken ('' when
+    nothing follows the '='; null when there is no '='), then stripped.  The
+    key name is ignored.  Stripping the whole field first would change
+    nothing: white space at its ends can only belong to the discarded key or
+    to the value, which is stripped anyway.
     """
-    parts = F.split(strip_ws(c), "=", -1)
+    parts = F.split(_col(c), "=", -1)
     return strip_ws(F.get(parts, 1))
 
 

@@ -30,14 +30,11 @@ from cartflow.functions.numbers import is_negative_whole, is_whole_number, to_nu
 def rates_table(exchange_rates: DataFrame) -> DataFrame:
     """One row per currency with a non-null rate: (currency, rate).
 
-    The snapshot is one row whose map holds at most one entry per ISO currency
-    code, so the result is bounded and safe to broadcast.
+    The snapshot is one row whose map holds each currency code once (map keys
+    are unique), so the result is bounded by the number of currencies and
+    safe to broadcast.
     """
-    return (
-        exchange_rates.select(F.explode("rates").alias("currency", "rate"))
-        .where(F.col("rate").isNotNull())
-        .dropDuplicates(["currency"])
-    )
+    return exchange_rates.select(F.explode("rates").alias("currency", "rate")).where(F.col("rate").isNotNull())
 
 
 def rates_by_currency(exchange_rates: DataFrame) -> DataFrame:
