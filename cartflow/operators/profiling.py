@@ -87,6 +87,17 @@ def group_aggregate(df: DataFrame, keys: list[str], aggregations: Mapping[str, s
 
 
 def find_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Every row whose key combination occurs more than once, with the occurrence count."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-    return df.join(counts, keys, "inner")
+    """Every row whose key combination occurs more than once, with the occurrence count.
+
+    Missing key values count as equal to each other (null-safe comparison).
+    """
+    aliases = [f"_dup_key{i}" for i in range(len(keys))]
+    counts = (
+        df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
+    cond = F.lit(True)
+    for k, a in zip(keys, aliases):
+        cond = cond & df[k].eqNullSafe(counts[a])
+    return df.join(counts, cond, "inner").drop(*aliases)
