@@ -464,3 +464,5 @@ SELECT position, column_name, data_type, non_null, rows FROM (
   UNION ALL SELECT 6, 'city', 'string', count(address.city), count(*) FROM shop_customers
   UNION ALL SELECT 7, 'country', 'string', count(address.country), count(*) FROM shop_customers
   UNION ALL SELECT 8, 'is_premium', 'boolean', count(is_premium), count(*) FROM shop_customers)"""
+WEB_EVENTS_UNPACKED_SQL = _sql(
+    'SELECT line_no, ts AS "timestamp", session, customer_id, event, product_id FROM web_clean', "web_clean")

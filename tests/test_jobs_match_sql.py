@@ -72,6 +72,7 @@ PAIRS = [
     (jobs.delete_where, q.DELETE_WHERE_SQL),
     (jobs.sort_products_by_price, q.SORT_PRODUCTS_BY_PRICE_SQL),
     (jobs.top_k_orders_by_date, q.TOP_K_ORDERS_BY_DATE_SQL),
+    (jobs.web_events_unpacked, q.WEB_EVENTS_UNPACKED_SQL),
 ]
 
 
