@@ -63,10 +63,34 @@ SOURCE_FILES = {
 }
 
 
-def read_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Read one raw source (``orders``, ``products``, ...) from ``folder``."""
+# The line-level sources: everything downstream scales with them.
+LINE_SOURCES = ("orders", "web_events")
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when its files give fewer splits.
+
+    A small input stored as one Parquet row group is read by a single task,
+    and every stage after it would stay single-threaded.  Large inputs split
+    into many partitions on their own and are returned unchanged.
+    """
+    if min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_source(spark: SparkSession, folder: str, source: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one raw source (``orders``, ``products``, ...) from ``folder``.
+
+    Line-level sources are spread over at least ``min_partitions`` tasks
+    (default: the cluster's default parallelism) when their files split into
+    fewer.
+    """
     name, schema = SOURCE_FILES[source]
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if source in LINE_SOURCES:
+        df = spread(df, spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions)
+    return df
 
 
 @dataclass(frozen=True)
