@@ -5,9 +5,12 @@ components are found by label propagation on the entity-group membership
 table itself, never on entity pairs: each round, every group takes the
 smallest label among its members, and every member takes the smallest label
 among its groups.  A group with a huge membership is one partially
-aggregated ``min``, not a quadratic pair list.  The labels are checkpointed
-every round (to the session's checkpoint directory) so the lineage stays
-short and a lost executor only recomputes the last round.
+aggregated ``min``, not a quadratic pair list.  After each round every
+entity also takes the label of its label (pointer jumping), so a long chain
+settles in a logarithmic number of rounds instead of one round per link.
+The labels are checkpointed every round (to the session's checkpoint
+directory) so the lineage stays short and a lost executor only recomputes the
+last round.
 """
 
 from __future__ import annotations
@@ -34,7 +37,12 @@ def linked_components(memberships: DataFrame, entity: str, group: str, max_round
     for _ in range(max_rounds):
         group_label = m.join(labels, entity).groupBy(group).agg(F.min("_label").alias("_group_label"))
         new = m.join(group_label, group).groupBy(entity).agg(F.min("_group_label").alias("_label"))
-        new = new.checkpoint(eager=True)
+        hop = new.select(F.col(entity).alias("_via"), F.col("_label").alias("_hop"))
+        new = (
+            new.join(hop, new["_label"] == hop["_via"], "left")
+            .select(entity, F.least("_label", F.coalesce("_hop", "_label")).alias("_label"))
+            .checkpoint(eager=True)
+        )
         changed = (
             new.join(labels.withColumnRenamed("_label", "_old"), entity)
             .where(F.col("_label") != F.col("_old"))

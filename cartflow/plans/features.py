@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.numbers import (
@@ -105,22 +105,20 @@ def repeat_purchase_rate(features: DataFrame) -> DataFrame:
 
 
 def top_customers_by_spend(features: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` customers with the largest USD spend, ties by ascending id, ranked from 1."""
+    """The ``k`` customers with the largest USD spend, ties by ascending id, ranked from 1.
+
+    The top ``k`` are taken first (a bounded top-k per partition), so the
+    ranking window only ever sees ``k`` rows.
+    """
     top = (
         features.where(F.col("total_spend_usd").isNotNull())
         .orderBy(F.desc("total_spend_usd"), F.asc("customer_id"))
         .limit(k)
     )
     ranked = top.select(
-        F.row_number().over(_rank_window(F.desc("total_spend_usd"), F.asc("customer_id"))).alias("rank"),
+        F.row_number().over(Window.orderBy(F.desc("total_spend_usd"), F.asc("customer_id"))).alias("rank"),
         "customer_id",
         "total_orders",
         "total_spend_usd",
     )
     return ranked.orderBy("rank")
-
-
-def _rank_window(*order):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
