@@ -118,11 +118,13 @@ def tag_orders(
     df = first_line_flag(orders, seen=seen_ids)
     cust = _key_marker(customers, "customer_id", "_known_customer")
     prod = _key_marker(kept_products, "product_id", "_known_product")
-    df = df.join(cust, df["customer_id"] == cust["_known_customer"], "left")
-    df = _with_rate(df, rates)
-    df = df.join(prod, df["product_id"] == prod["_known_product"], "left")
-
-    df = df.withColumn("_amount", to_number("amount")).withColumn("_order_date", parse_order_date("order_date"))
+    rate = F.broadcast(rates.select(F.col("currency").alias("_rate_currency"), F.col("rate").alias("_rate")))
+    df = (
+        df.join(cust, df["customer_id"] == cust["_known_customer"], "left")
+        .join(rate, df["currency"] == rate["_rate_currency"], "left")
+        .join(prod, df["product_id"] == prod["_known_product"], "left")
+    )
+    amount, order_date = to_number("amount"), parse_order_date("order_date")
     null_any, null_reason = missing_reason(cfg.required_columns["orders"])
     qty = F.col("quantity")
     reason = (
@@ -131,15 +133,18 @@ def tag_orders(
         .when(F.col("_known_customer").isNull(), F.lit(C.UNKNOWN_CUSTOMER))
         .when(qty.isNotNull() & ~is_whole_number(qty), F.lit(C.BAD_QUANTITY))
         .when(qty.isNotNull() & is_negative_whole(qty), F.lit(C.NEGATIVE_QUANTITY))
-        .when(F.col("_amount").isNull() | (F.col("_amount") < 0), F.lit(C.BAD_AMOUNT))
-        .when(F.col("_order_date").isNull(), F.lit(C.BAD_DATE))
+        .when(amount.isNull() | (amount < 0), F.lit(C.BAD_AMOUNT))
+        .when(order_date.isNull(), F.lit(C.BAD_DATE))
         .when(F.col("_rate").isNull(), F.lit(C.BAD_CURRENCY))
         .when(F.col("_known_product").isNull(), F.lit(C.UNKNOWN_PRODUCT))
     )
-    return (
-        df.withColumn("reject_reason", reason)
-        .withColumn("_quantity", to_whole(qty))
-        .drop("is_first", "_known_customer", "_known_product")
+    return df.select(
+        *orders.columns,
+        "_rate",
+        amount.alias("_amount"),
+        order_date.alias("_order_date"),
+        reason.alias("reject_reason"),
+        to_whole(qty).alias("_quantity"),
     )
 
 
