@@ -75,7 +75,8 @@ class NightlyLoad:
 
     @cached_property
     def orders_tagged(self) -> DataFrame:
-        return validate.tag_orders(self.orders, self.customers, self.kept_products, self.rates, self.cfg)
+        return validate.tag_orders(self.orders, self.customers, self.kept_products, self.rates, self.cfg,
+                                   returns=self.returns_tagged)
 
     @cached_property
     def kept_orders(self) -> DataFrame:

@@ -99,19 +99,26 @@ def returned_order_ids(tagged_returns: DataFrame) -> DataFrame:
 def sales_pairs(
     kept_orders: DataFrame,
     dim_products_df: DataFrame,
-    tagged_returns: DataFrame,
+    tagged_returns: DataFrame | None = None,
     cfg: ShopConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Kept order lines paired with every product row of their product id: the fact columns plus ``category``.
 
     A product id listed twice repeats the order, as in the source.  The
-    returned flag is an existence check against distinct order ids, so
-    returns never add rows.
+    returned flag comes from the tagged lines (``_returned``) when validation
+    already looked it up, otherwise from ``tagged_returns``; it is an
+    existence check against distinct order ids, so returns never add rows.
     """
     prods = dim_products_df.select(F.col("product_id").alias("_dim_product"), "price_tier", "category")
     df = kept_orders.join(prods, kept_orders["product_id"] == prods["_dim_product"], "inner")
-    ret = returned_order_ids(tagged_returns)
-    df = df.join(ret, df["order_id"] == ret["_returned_order"], "left")
+    if "_returned" in kept_orders.columns:
+        returned = F.col("_returned")
+    elif tagged_returns is not None:
+        ret = returned_order_ids(tagged_returns)
+        df = df.join(ret, df["order_id"] == ret["_returned_order"], "left")
+        returned = F.col("_returned_order").isNotNull()
+    else:
+        returned = F.lit(False)
     amount = F.col("_amount")
     return df.select(
         "line_no",
@@ -125,7 +132,7 @@ def sales_pairs(
         F.col("_order_date").alias("order_date"),
         "price_tier",
         net_revenue(amount, cfg).alias("net_revenue"),
-        F.col("_returned_order").isNotNull().alias("is_returned"),
+        returned.alias("is_returned"),
         "category",
     )
 

@@ -80,23 +80,31 @@ def tag_returns(returns: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFra
     return returns.withColumn("reject_reason", F.when(null_any, null_reason))
 
 
-def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame | None = None) -> DataFrame:
+def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame | None = None,
+                    returned: DataFrame | None = None) -> DataFrame:
     """Add ``is_first``: true on the earliest line (by ``line_no``) of each key; null keys form one group.
 
     The earliest line per key is a grouped ``min`` with map-side partial
     aggregation, joined back with null-safe equality.  ``seen`` optionally
     holds keys (column ``key``, null allowed) met on earlier lines outside
-    ``orders``; lines with such a key are never first.
+    ``orders``; lines with such a key are never first.  ``returned``
+    optionally holds keys (column ``key``) named by a return; it adds the
+    flag ``_returned``.  Every lookup uses the same null-safe key, so the
+    lines are shuffled by order id once for all of them.
     """
     first = orders.groupBy(F.col(key).alias("_first_key")).agg(F.min("line_no").alias("_first_line"))
     joined = orders.join(first, orders[key].eqNullSafe(first["_first_key"]), "inner")
     is_first = F.col("line_no") == F.col("_first_line")
+    extra = []
     if seen is not None:
         earlier = seen.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
         joined = joined.join(earlier, joined[key].eqNullSafe(earlier["_seen_key"]), "left")
         is_first = is_first & F.col("_seen").isNull()
-        joined = joined.drop("_seen_key")
-    return joined.withColumn("is_first", is_first).drop("_first_key", "_first_line", "_seen")
+    if returned is not None:
+        ret = returned.where(F.col(key).isNotNull()).select(F.col(key).alias("_returned_key")).distinct()
+        joined = joined.join(ret, joined[key].eqNullSafe(ret["_returned_key"]), "left")
+        extra.append(F.col("_returned_key").isNotNull().alias("_returned"))
+    return joined.select(*orders.columns, is_first.alias("is_first"), *extra)
 
 
 def tag_orders(
@@ -106,6 +114,7 @@ def tag_orders(
     rates: DataFrame,
     cfg: ShopConfig = DEFAULT_CONFIG,
     seen_ids: DataFrame | None = None,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
     """Normalised order lines with typed helper columns and ``reject_reason``.
 
@@ -114,8 +123,9 @@ def tag_orders(
     (bigint), ``_amount`` (double), ``_order_date`` (date), ``_rate`` (double).
     ``seen_ids`` holds order ids of earlier lines processed before these
     (incremental and streaming loads); a line repeating one is a duplicate.
+    ``returns`` (normalised return lines), when given, adds ``_returned``.
     """
-    df = first_line_flag(orders, seen=seen_ids)
+    df = first_line_flag(orders, seen=seen_ids, returned=returns)
     cust = _key_marker(customers, "customer_id", "_known_customer")
     prod = _key_marker(kept_products, "product_id", "_known_product")
     rate = F.broadcast(rates.select(F.col("currency").alias("_rate_currency"), F.col("rate").alias("_rate")))
@@ -140,6 +150,7 @@ def tag_orders(
     )
     return df.select(
         *orders.columns,
+        *(["_returned"] if returns is not None else []),
         "_rate",
         amount.alias("_amount"),
         order_date.alias("_order_date"),

@@ -77,8 +77,7 @@ def process_order_batch(raw_lines: DataFrame, batch_id: int, dims: OrderDimensio
     tagged = validate.tag_orders(lines, dims.customers, dims.kept_products, dims.rates, dims.cfg, seen_ids=seen)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        no_returns = dims.returns.limit(0)
-        pairs = star.sales_pairs(validate.kept(tagged), dims.dim_products, no_returns, dims.cfg)
+        pairs = star.sales_pairs(validate.kept(tagged), dims.dim_products, None, dims.cfg)
         sales = pairs.select(*SALES_SCHEMA.fieldNames())
         store.write("sales", sales, batch_id)
         store.write("quarantine", validate.rejected(tagged).select(*QUARANTINE_SCHEMA.fieldNames()), batch_id)
