@@ -9,11 +9,13 @@ frame.  This gives the same rows as applying the rules one after another,
 because deduplication comes first and every later rule depends only on the
 line itself and the dimensions.
 
-Joins against distinct key sets never add rows.  Key sets that grow with the
-data (order ids, customer ids) are joined with a shuffle and left to AQE to
-broadcast when they turn out small; one hot key on the line side is split by
-AQE's skew-join handling, and the first-line lookup is a pre-aggregated
-``min`` so a hot order id never collects into one task.
+Joins against distinct key sets never add rows.  Customer and product checks
+never shuffle the lines: the distinct ids of the lines are compared with the
+known ids first (a hot id is one row after map-side pre-aggregation), which
+leaves the small set of unknown ids, and the lines are joined against that
+set, which AQE broadcasts when its size at run time allows.  The first-line
+lookup is a pre-aggregated ``min`` per order id, and the returned flag uses
+the same null-safe key, so the lines are shuffled by order id once.
 """
 
 from __future__ import annotations
@@ -56,8 +58,21 @@ def _with_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
     return df.join(r, df["currency"] == r["_rate_currency"], "left").drop("_rate_currency")
 
 
-def _key_marker(keys: DataFrame, key: str, alias: str) -> DataFrame:
-    return keys.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
+def unknown_keys(lines: DataFrame, known: DataFrame, key: str, alias: str) -> DataFrame:
+    """Distinct non-null values of ``key`` in ``lines`` that no row of ``known`` carries: (``alias``).
+
+    Both sides are reduced to distinct ids before they meet, so an id used by
+    a large share of the lines is a single row here.
+    """
+    used = lines.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
+    ok = known.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
+    return used.join(ok, alias, "left_anti")
+
+
+def _flag_unknown(lines: DataFrame, known: DataFrame, key: str, alias: str) -> DataFrame:
+    """``lines`` with ``alias`` set to the id when it is non-null and unknown, else null."""
+    bad = unknown_keys(lines, known, key, alias)
+    return lines.join(bad, lines[key] == bad[alias], "left")
 
 
 def tag_products(products: DataFrame, rates: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -126,27 +141,29 @@ def tag_orders(
     ``returns`` (normalised return lines), when given, adds ``_returned``.
     """
     df = first_line_flag(orders, seen=seen_ids, returned=returns)
-    cust = _key_marker(customers, "customer_id", "_known_customer")
-    prod = _key_marker(kept_products, "product_id", "_known_product")
+    bad_cust = unknown_keys(orders, customers, "customer_id", "_unknown_customer")
+    bad_prod = unknown_keys(orders, kept_products, "product_id", "_unknown_product")
     rate = F.broadcast(rates.select(F.col("currency").alias("_rate_currency"), F.col("rate").alias("_rate")))
     df = (
-        df.join(cust, df["customer_id"] == cust["_known_customer"], "left")
+        df.join(bad_cust, df["customer_id"] == bad_cust["_unknown_customer"], "left")
         .join(rate, df["currency"] == rate["_rate_currency"], "left")
-        .join(prod, df["product_id"] == prod["_known_product"], "left")
+        .join(bad_prod, df["product_id"] == bad_prod["_unknown_product"], "left")
     )
+    known_customer = F.col("customer_id").isNotNull() & F.col("_unknown_customer").isNull()
+    known_product = F.col("product_id").isNotNull() & F.col("_unknown_product").isNull()
     amount, order_date = to_number("amount"), parse_order_date("order_date")
     null_any, null_reason = missing_reason(cfg.required_columns["orders"])
     qty = F.col("quantity")
     reason = (
         F.when(~F.col("is_first"), F.lit(C.DUPLICATE_ORDER))
         .when(null_any, null_reason)
-        .when(F.col("_known_customer").isNull(), F.lit(C.UNKNOWN_CUSTOMER))
+        .when(~known_customer, F.lit(C.UNKNOWN_CUSTOMER))
         .when(qty.isNotNull() & ~is_whole_number(qty), F.lit(C.BAD_QUANTITY))
         .when(qty.isNotNull() & is_negative_whole(qty), F.lit(C.NEGATIVE_QUANTITY))
         .when(amount.isNull() | (amount < 0), F.lit(C.BAD_AMOUNT))
         .when(order_date.isNull(), F.lit(C.BAD_DATE))
         .when(F.col("_rate").isNull(), F.lit(C.BAD_CURRENCY))
-        .when(F.col("_known_product").isNull(), F.lit(C.UNKNOWN_PRODUCT))
+        .when(~known_product, F.lit(C.UNKNOWN_PRODUCT))
     )
     return df.select(
         *orders.columns,
@@ -164,15 +181,17 @@ def tag_web_events(
     customers: DataFrame,
     kept_products: DataFrame,
 ) -> DataFrame:
-    """Normalised web-event lines with ``reject_reason``: unknown customer, then unknown product."""
-    cust = _key_marker(customers, "customer_id", "_known_customer")
-    prod = _key_marker(kept_products, "product_id", "_known_product")
-    df = web_events.join(cust, web_events["customer_id"] == cust["_known_customer"], "left")
-    df = df.join(prod, df["product_id"] == prod["_known_product"], "left")
-    reason = F.when(F.col("_known_customer").isNull(), F.lit(C.UNKNOWN_CUSTOMER)).when(
-        F.col("_known_product").isNull(), F.lit(C.UNKNOWN_PRODUCT)
-    )
-    return df.withColumn("reject_reason", reason).drop("_known_customer", "_known_product")
+    """Normalised web-event lines with ``reject_reason``: unknown customer, then unknown product.
+
+    The lines are never shuffled here: they meet only the small sets of
+    unknown customer and product ids (see ``unknown_keys``).
+    """
+    df = _flag_unknown(web_events, customers, "customer_id", "_unknown_customer")
+    df = _flag_unknown(df, kept_products, "product_id", "_unknown_product")
+    known_customer = F.col("customer_id").isNotNull() & F.col("_unknown_customer").isNull()
+    known_product = F.col("product_id").isNotNull() & F.col("_unknown_product").isNull()
+    reason = F.when(~known_customer, F.lit(C.UNKNOWN_CUSTOMER)).when(~known_product, F.lit(C.UNKNOWN_PRODUCT))
+    return df.select(*web_events.columns, reason.alias("reject_reason"))
 
 
 def kept(tagged: DataFrame) -> DataFrame:
