@@ -6,8 +6,6 @@ here.  Column selection and filters applied later are pushed into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -93,20 +91,59 @@ def read_source(spark: SparkSession, folder: str, source: str, min_partitions: i
     return df
 
 
-@dataclass(frozen=True)
 class ShopSources:
-    """The six raw inputs of one load, as lazy DataFrames."""
+    """The six raw inputs of one load, as lazy DataFrames.
+
+    Sources given to the constructor are used as they are; any other source
+    is read from ``folder`` the first time it is used, so a job scans only
+    the sources it needs.
+    """
 
-    orders: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    exchange_rates: DataFrame
-    returns: DataFrame
-    web_events: DataFrame
+    def __init__(self, orders: DataFrame | None = None, products: DataFrame | None = None,
+                 customers: DataFrame | None = None, exchange_rates: DataFrame | None = None,
+                 returns: DataFrame | None = None, web_events: DataFrame | None = None,
+                 spark: SparkSession | None = None, folder: str | None = None):
+        given = {"orders": orders, "products": products, "customers": customers,
+                 "exchange_rates": exchange_rates, "returns": returns, "web_events": web_events}
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._spark = spark
+        self._folder = folder
+        missing = [k for k in SOURCE_FILES if k not in self._frames]
+        if missing and (spark is None or folder is None):
+            raise ValueError(f"sources {missing} need a spark session and folder to be read from")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ShopSources":
-        return cls(**{src: read_source(spark, folder, src) for src in SOURCE_FILES})
+        return cls(spark=spark, folder=folder)
+
+    def _get(self, source: str) -> DataFrame:
+        if source not in self._frames:
+            self._frames[source] = read_source(self._spark, self._folder, source)
+        return self._frames[source]
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def exchange_rates(self) -> DataFrame:
+        return self._get("exchange_rates")
+
+    @property
+    def returns(self) -> DataFrame:
+        return self._get("returns")
+
+    @property
+    def web_events(self) -> DataFrame:
+        return self._get("web_events")
 
     def replace(self, **frames: DataFrame) -> "ShopSources":
         values = {k: getattr(self, k) for k in SOURCE_FILES}
