@@ -14,8 +14,9 @@ never shuffle the lines: the distinct ids of the lines are compared with the
 known ids first (a hot id is one row after map-side pre-aggregation), which
 leaves the small set of unknown ids, and the lines are joined against that
 set, which AQE broadcasts when its size at run time allows.  The first-line
-lookup is a pre-aggregated ``min`` per order id, and the returned flag uses
-the same null-safe key, so the lines are shuffled by order id once.
+lookup is a pre-aggregated ``min`` per order id; the returned flag and the
+earlier-batch flag are joined to that per-id table, and the lines meet it
+once, with ids holding a large share of the lines salted over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cartflow import config as C
 from cartflow.config import DEFAULT_CONFIG, ShopConfig
 from cartflow.functions.dates import parse_order_date
 from cartflow.functions.numbers import is_negative_whole, is_whole_number, to_number, to_whole
+from cartflow.operators.joins import salted_lookup
 
 
 def rates_table(exchange_rates: DataFrame) -> DataFrame:
@@ -99,26 +101,31 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
                     returned: DataFrame | None = None) -> DataFrame:
     """Add ``is_first``: true on the earliest line (by ``line_no``) of each key; null keys form one group.
 
-    The earliest line per key is a grouped ``min`` with map-side partial
-    aggregation, joined back with null-safe equality.  ``seen`` optionally
-    holds keys (column ``key``, null allowed) met on earlier lines outside
-    ``orders``; lines with such a key are never first.  ``returned``
-    optionally holds keys (column ``key``) named by a return; it adds the
-    flag ``_returned``.  Every lookup uses the same null-safe key, so the
-    lines are shuffled by order id once for all of them.
+    One table with a row per key (null included) carries everything the
+    lines need to know about their key: the first line number and the line
+    count (a grouped aggregate with map-side partial aggregation), whether an
+    earlier batch already met the key (``seen``, null allowed), and whether a
+    return names it (``returned``, which adds ``_returned``).  Those extra
+    facts are joined key to key, so no join there meets a hot key twice.
+    The lines then meet the per-key table once, through ``salted_lookup``,
+    which spreads a key holding a large share of the lines (such as the null
+    id) over many tasks.
     """
-    first = orders.groupBy(F.col(key).alias("_first_key")).agg(F.min("line_no").alias("_first_line"))
-    joined = orders.join(first, orders[key].eqNullSafe(first["_first_key"]), "inner")
-    is_first = F.col("line_no") == F.col("_first_line")
-    extra = []
+    stats = orders.groupBy(F.col(key).alias("_key")).agg(
+        F.min("line_no").alias("_first_line"), F.count(F.lit(1)).alias("_lines")
+    )
     if seen is not None:
         earlier = seen.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
-        joined = joined.join(earlier, joined[key].eqNullSafe(earlier["_seen_key"]), "left")
-        is_first = is_first & F.col("_seen").isNull()
+        stats = stats.join(earlier, stats["_key"].eqNullSafe(earlier["_seen_key"]), "left").drop("_seen_key")
     if returned is not None:
-        ret = returned.where(F.col(key).isNotNull()).select(F.col(key).alias("_returned_key")).distinct()
-        joined = joined.join(ret, joined[key].eqNullSafe(ret["_returned_key"]), "left")
-        extra.append(F.col("_returned_key").isNotNull().alias("_returned"))
+        ret = (returned.where(F.col(key).isNotNull()).select(F.col(key).alias("_returned_key")).distinct()
+               .withColumn("_ret", F.lit(True)))
+        stats = stats.join(ret, stats["_key"] == ret["_returned_key"], "left").drop("_returned_key")
+    joined = salted_lookup(orders, stats, key, "_key", "_lines", F.col("line_no"))
+    is_first = F.col("line_no") == F.col("_first_line")
+    if seen is not None:
+        is_first = is_first & F.col("_seen").isNull()
+    extra = [F.col("_ret").isNotNull().alias("_returned")] if returned is not None else []
     return joined.select(*orders.columns, is_first.alias("is_first"), *extra)
 
 

@@ -73,6 +73,7 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     into many partitions on their own and are returned unchanged.
     """
     if min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        # Round-robin needs no column, so later column pruning still reaches the scan.
         return df.repartition(min_partitions)
     return df
 
