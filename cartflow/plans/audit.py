@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.dates import parse_date_lenient, parse_order_date
 from cartflow.functions.lookup import canonical_country
-from cartflow.operators.ordering import global_row_number, prior_running_max
+from cartflow.operators.ordering import global_row_number, prior_running_max, row_number_within
 from cartflow.plans.validate import first_line_flag
 
 
@@ -17,14 +17,16 @@ def first_line_of_each_order(orders: DataFrame) -> DataFrame:
 
 
 def find_duplicate_orders(orders: DataFrame) -> DataFrame:
-    """Lines whose non-null order id occurs on two or more lines, with the count and 1-based position."""
+    """Lines whose non-null order id occurs on two or more lines, with the count and 1-based position.
+
+    Positions are numbered without a per-id window, so an id repeated on a
+    large share of the lines is spread over many tasks.
+    """
     ids = orders.where(F.col("order_id").isNotNull()).select("order_id", "line_no")
     counts = ids.groupBy("order_id").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
     dup = ids.join(counts, "order_id", "inner")
-    w = Window.partitionBy("order_id").orderBy("line_no")
-    return dup.select(
-        "order_id", "line_no", "occurrences", F.row_number().over(w).alias("position")
-    ).orderBy("order_id", "line_no")
+    numbered = row_number_within(dup, "order_id", "line_no", "position")
+    return numbered.select("order_id", "line_no", "occurrences", "position").orderBy("order_id", "line_no")
 
 
 def split_orders(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -107,3 +107,17 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_results(spark):
     assert joined.where(F.col("order_id").isNull() & F.col("k").isNull()).count() == 2000
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "explode" in plan.lower()
+
+
+def test_row_number_within_groups_spanning_partitions(spark):
+    from cartflow.operators.ordering import row_number_within
+
+    # Made-up rows: one group holds most rows, so it spans several range partitions.
+    rows = [("big", i) for i in range(0, 4000, 2)] + [(f"g{i % 7}", i) for i in range(1, 700, 2)]
+    df = spark.createDataFrame(rows, "grp string, pos bigint")
+    got = row_number_within(df, "grp", "pos", "rn", partitions=6).collect()
+    expect = {}
+    for g, p in sorted(rows):
+        expect.setdefault(g, []).append(p)
+    want = {(g, p): i + 1 for g, ps in expect.items() for i, p in enumerate(sorted(ps))}
+    assert {(r["grp"], r["pos"]): r["rn"] for r in got} == want
