@@ -455,3 +455,42 @@ def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     feats = return_features(load.sales_pairs, load.dim_customers)
     model = fit_return_model(feats)
     return score_returns(model, feats)
+
+
+# -- general operators applied to the shop tables -----------------------------
+
+def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each cleaned event type occurs in the web log, most frequent first."""
+    return profiling.value_counts(normalize_web_events(read_source(spark, folder, "web_events")), "event")
+
+
+def product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct cleaned product categories of the catalogue (missing included)."""
+    return profiling.distinct_values(nightly_load(spark, folder).products, "category")
+
+
+def latest_order_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest order date among kept sales lines."""
+    kept = nightly_load(spark, folder).kept_orders.select(F.col("_order_date").alias("order_date"))
+    return profiling.column_max(kept, "order_date")
+
+
+def repeated_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer record whose cleaned id appears on more than one record, with the count."""
+    customers = nightly_load(spark, folder).customers.where(F.col("customer_id").isNotNull())
+    return profiling.find_duplicates(customers, ["customer_id"])
+
+
+def amount_stats_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order currency of the sales fact: sum, mean, count, min and max of the USD amount."""
+    from cartflow.functions.numbers import exact_mean_double
+
+    fact = nightly_load(spark, folder).fact_sales
+    agg = profiling.group_aggregate(fact, ["currency"], {"amount_usd": "sum"})
+    more = fact.groupBy("currency").agg(
+        exact_mean_double("amount_usd").alias("amount_usd_mean"),
+        F.count("amount_usd").alias("amount_usd_count"),
+        F.min("amount_usd").alias("amount_usd_min"),
+        F.max("amount_usd").alias("amount_usd_max"),
+    )
+    return agg.join(more, "currency")

@@ -11,6 +11,9 @@ from typing import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cartflow.functions.numbers import exact_sum
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -68,7 +71,8 @@ def group_aggregate(df: DataFrame, keys: list[str], aggregations: Mapping[str, s
     for column, func in aggregations.items():
         c = F.col(column)
         if func == "sum":
-            e = F.coalesce(F.sum(c), F.lit(0))
+            e = F.coalesce(exact_sum(c).cast("double"), F.lit(0.0)) if isinstance(
+                df.schema[column].dataType, T.DoubleType) else F.coalesce(F.sum(c), F.lit(0))
         elif func == "mean":
             e = F.avg(c)
         elif func == "count":

@@ -466,3 +466,19 @@ SELECT position, column_name, data_type, non_null, rows FROM (
   UNION ALL SELECT 8, 'is_premium', 'boolean', count(is_premium), count(*) FROM shop_customers)"""
 WEB_EVENTS_UNPACKED_SQL = _sql(
     'SELECT line_no, ts AS "timestamp", session, customer_id, event, product_id FROM web_clean', "web_clean")
+EVENT_TYPE_COUNTS_SQL = _sql(
+    "SELECT event, CAST(count(*) AS BIGINT) AS count FROM web_clean WHERE event IS NOT NULL GROUP BY event", "web_clean")
+PRODUCT_CATEGORIES_SQL = _sql("SELECT DISTINCT category FROM products_clean", "products_clean")
+LATEST_ORDER_DATE_SQL = _sql(
+    "SELECT max(od) AS max_order_date FROM orders_tagged WHERE reject_reason IS NULL", "orders_tagged")
+REPEATED_CUSTOMER_RECORDS_SQL = _sql(
+    """SELECT c.*, n.occurrences FROM customers_clean c JOIN (
+         SELECT customer_id, CAST(count(*) AS BIGINT) AS occurrences FROM customers_clean
+         WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1) n ON c.customer_id = n.customer_id""",
+    "customers_clean")
+AMOUNT_STATS_BY_CURRENCY_SQL = _sql(
+    f"""SELECT currency, COALESCE(CAST({_esum('amount_usd')} AS DOUBLE), 0.0) AS amount_usd_sum,
+              CAST({_esum('amount_usd')} / count(amount_usd) AS DOUBLE) AS amount_usd_mean,
+              CAST(count(amount_usd) AS BIGINT) AS amount_usd_count, min(amount_usd) AS amount_usd_min,
+              max(amount_usd) AS amount_usd_max
+       FROM fact_sales WHERE currency IS NOT NULL GROUP BY currency""", "fact_sales")

@@ -73,6 +73,11 @@ PAIRS = [
     (jobs.sort_products_by_price, q.SORT_PRODUCTS_BY_PRICE_SQL),
     (jobs.top_k_orders_by_date, q.TOP_K_ORDERS_BY_DATE_SQL),
     (jobs.web_events_unpacked, q.WEB_EVENTS_UNPACKED_SQL),
+    (jobs.event_type_counts, q.EVENT_TYPE_COUNTS_SQL),
+    (jobs.product_categories, q.PRODUCT_CATEGORIES_SQL),
+    (jobs.latest_order_date, q.LATEST_ORDER_DATE_SQL),
+    (jobs.repeated_customer_records, q.REPEATED_CUSTOMER_RECORDS_SQL),
+    (jobs.amount_stats_by_currency, q.AMOUNT_STATS_BY_CURRENCY_SQL),
 ]
 
 
