@@ -121,3 +121,18 @@ def test_row_number_within_groups_spanning_partitions(spark):
         expect.setdefault(g, []).append(p)
     want = {(g, p): i + 1 for g, ps in expect.items() for i, p in enumerate(sorted(ps))}
     assert {(r["grp"], r["pos"]): r["rn"] for r in got} == want
+
+
+def test_running_the_load_twice_changes_nothing(spark, odd):
+    from cartflow.sinks.tables import TableStore
+
+    first = {r["table_name"]: r["rows"] for r in jobs.etl_run(spark, odd).collect()}
+    store = TableStore(spark)
+    fact_once = store.read("fact_sales").collect()
+    second = {r["table_name"]: r["rows"] for r in jobs.etl_run(spark, odd).collect()}
+    assert first == second
+    assert set(first) == {"fact_sales", "dim_customers", "dim_products", "feature_customers", "rejects"}
+    assert sorted(store.read("fact_sales").collect()) == sorted(fact_once)
+    log = spark.read.json(f"{store.root}/reject_log")
+    assert log.count() == first["rejects"] == jobs.reject_log(spark, odd).count()
+    assert {"logged_at", "level", "table_name", "line_no", "reject_reason", "run_id"} <= set(log.columns)
