@@ -90,7 +90,7 @@ class ShopConfig:
     discount_pct: int = 10
     low_tier_below: float = 10.0
     high_tier_from: float = 100.0
-    # Reference date for recency features; None means today.
+    # Reporting date for recency features; None means today.
     as_of: dt.date | None = None
 
     def as_of_date(self) -> dt.date:
