@@ -482,3 +482,54 @@ AMOUNT_STATS_BY_CURRENCY_SQL = _sql(
               CAST(count(amount_usd) AS BIGINT) AS amount_usd_count, min(amount_usd) AS amount_usd_min,
               max(amount_usd) AS amount_usd_max
        FROM fact_sales WHERE currency IS NOT NULL GROUP BY currency""", "fact_sales")
+
+# Readers: the exports written from the tables read back as the tables themselves (tokens nulled where the
+# format has them), and record positions in line order.
+_ORDER_TEXT = ("order_id", "customer_id", "product_id", "quantity", "amount", "currency", "order_date")
+SCAN_ORDERS_CSV_SQL = "SELECT line_no, " + ", ".join(f"{_n(c)} AS {c}" for c in _ORDER_TEXT) + " FROM shop_orders"
+SCAN_PRODUCTS_PIPE_SQL = (
+    "SELECT line_no, " + ", ".join(f"{_n(c)} AS {c}" for c in ("product_id", "product_name", "category"))
+    + f", unit_price, {_n('currency')} AS currency FROM products"
+)
+SCAN_RETURNS_TSV_SQL = (
+    "SELECT " + ", ".join(f"{_n(c)} AS {c}" for c in ("return_id", "order_id", "reason", "return_date"))
+    + " FROM order_returns"
+)
+SCAN_CUSTOMERS_JSON_SQL = (
+    "SELECT line_no, customer_id, name, email, signup_date, address.city AS city, address.country AS country, "
+    "is_premium FROM shop_customers"
+)
+SCAN_EXCHANGE_RATES_JSON_SQL = (
+    "SELECT base, as_of, unnest(map_keys(rates)) AS currency, unnest(map_values(rates)) AS rate FROM exchange_rates"
+)
+SCAN_WEB_LOG_SQL = (
+    f"SELECT line_no, NULLIF({_s('\"timestamp\"')}, '') AS \"timestamp\", {_kv('session')} AS session, "
+    f"{_kv('customer_id')} AS customer_id, {_kv('event')} AS event, {_kv('product_id')} AS product_id FROM web_events"
+)
+SOURCE_ROW_NUMBER_SQL = "SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS row_number FROM shop_orders"
+EXTRACT_SOURCES_SQL = """
+SELECT 'orders' AS source, CAST(count(*) AS BIGINT) AS rows, 7 AS columns FROM shop_orders
+UNION ALL SELECT 'products', count(*), 5 FROM products
+UNION ALL SELECT 'customers', count(*), 7 FROM shop_customers
+UNION ALL SELECT 'exchange_rates', (SELECT count(*) FROM (SELECT unnest(map_keys(rates)) FROM exchange_rates)), 3
+UNION ALL SELECT 'returns', count(*), 4 FROM order_returns
+UNION ALL SELECT 'web_events', count(*), 5 FROM web_events"""
+CUSTOMER_DIMENSION_MERGE_SQL = _sql(
+    """SELECT customer_id, line_no, name, email_present, city, country, is_premium, signup_date FROM dim_customers
+       QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no DESC) = 1""", "dim_customers")
+LOAD_STAR_SCHEMA_SQL = _sql(
+    """SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM dim_customers
+       UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+       UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+       UNION ALL SELECT 'feature_customers', count(*) FROM feature_customers""",
+    "dim_customers", "dim_products", "fact_sales", "feature_customers")
+ETL_RUN_SQL = _sql(
+    """SELECT 'fact_sales' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM fact_sales
+       UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+       UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+       UNION ALL SELECT 'feature_customers', count(*) FROM feature_customers
+       UNION ALL SELECT 'rejects', count(*) FROM reject_log""",
+    "dim_customers", "dim_products", "fact_sales", "feature_customers", "reject_log")
+EXPORT_CSV_SQL = _sql(
+    "SELECT product_id, product_name, category, unit_price, currency, unit_price_usd, price_tier FROM dim_products",
+    "dim_products")

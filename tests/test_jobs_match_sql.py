@@ -78,6 +78,10 @@ PAIRS = [
     (jobs.latest_order_date, q.LATEST_ORDER_DATE_SQL),
     (jobs.repeated_customer_records, q.REPEATED_CUSTOMER_RECORDS_SQL),
     (jobs.amount_stats_by_currency, q.AMOUNT_STATS_BY_CURRENCY_SQL),
+    (jobs.extract_sources, q.EXTRACT_SOURCES_SQL),
+    (jobs.load_star_schema, q.LOAD_STAR_SCHEMA_SQL),
+    (jobs.etl_run, q.ETL_RUN_SQL),
+    (jobs.export_csv, q.EXPORT_CSV_SQL),
 ]
 
 
