@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.config import REPORT_AS_OF
-from cartflow.operators import profiling, tables
-from cartflow.plans import audit, features, reports, web
+from cartflow.functions.numbers import exact_mean_double
+from cartflow.operators import graph, profiling, sketches, tables
+from cartflow.plans import audit, features, pipeline, reports, returns_model, validate, web
 from cartflow.plans.load import NightlyLoad
-from cartflow.plans.normalize import normalize_customers, normalize_orders, normalize_web_events, unpack_web_fields
+from cartflow.plans.normalize import (
+    flatten_customers,
+    normalize_customers,
+    normalize_orders,
+    normalize_web_events,
+    null_missing_tokens,
+    unpack_web_fields,
+)
+from cartflow.sinks import exports
 from cartflow.sinks.tables import TableStore
-from cartflow.sources.tables import read_source
+from cartflow.sources.tables import ShopSources, read_source
 
 
 def nightly_load(spark: SparkSession, folder: str) -> NightlyLoad:
@@ -197,9 +206,8 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
     load = nightly_load(spark, folder)
-    from cartflow.plans.validate import kept
 
-    return reports.return_reasons_by_category(kept(load.returns_tagged), load.sales_pairs)
+    return reports.return_reasons_by_category(validate.kept(load.returns_tagged), load.sales_pairs)
 
 
 def return_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,13 +340,11 @@ def sort_products_by_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_source(spark, folder, "orders")
-    from cartflow.plans.normalize import null_missing_tokens
 
     return profiling.null_profile(null_missing_tokens(raw))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.plans.normalize import flatten_customers
 
     return profiling.table_profile(flatten_customers(read_source(spark, folder, "customers")))
 
@@ -358,103 +364,88 @@ GROUP BY f.price_tier, c.is_premium
 
 
 def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.plans.pipeline import extract_sources as count_sources
-    from cartflow.sources.tables import ShopSources
 
-    return count_sources(ShopSources.from_folder(spark, folder))
+    return pipeline.extract_sources(ShopSources.from_folder(spark, folder))
 
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly load: stores the four tables, appends this run's reject log, reports rows written."""
-    from cartflow.plans.pipeline import run_load
 
     store = TableStore(spark)
-    return run_load(nightly_load(spark, folder), store, f"{store.root}/reject_log")
+    return pipeline.run_load(nightly_load(spark, folder), store, f"{store.root}/reject_log")
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.plans.pipeline import load_star_schema as store_tables
 
-    return store_tables(nightly_load(spark, folder), TableStore(spark))
+    return pipeline.load_star_schema(nightly_load(spark, folder), TableStore(spark))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the product dimension as CSV (header, no index) and returns it as read back."""
-    from cartflow.sinks.exports import read_csv, write_csv
 
     store = TableStore(spark)
     dim = nightly_load(spark, folder).dim_products.drop("line_no")
     path = f"{store.root}/exports/dim_products_csv"
-    write_csv(dim, path)
-    return read_csv(spark, path, dim.schema)
+    exports.write_csv(dim, path)
+    return exports.read_csv(spark, path, dim.schema)
 
 
 def sql_over_tables(spark: SparkSession, folder: str, sql: str = SAMPLE_SQL) -> DataFrame:
     """Stores the output tables and runs ``sql`` over them (tables visible by their names)."""
-    from cartflow.plans.pipeline import run_sql, store_star_schema
 
     store = TableStore(spark)
-    store_star_schema(nightly_load(spark, folder), store)
-    return run_sql(spark, store, sql)
+    pipeline.store_star_schema(nightly_load(spark, folder), store)
+    return pipeline.run_sql(spark, store, sql)
 
 
 def export_to_database(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Replaces the four output tables in the JDBC database at ``url`` and reports the rows read back."""
-    from cartflow.plans.pipeline import STAR_TABLES, store_star_schema
-    from cartflow.sinks.exports import read_jdbc_counts, write_jdbc
 
-    stored = store_star_schema(nightly_load(spark, folder), TableStore(spark))
-    write_jdbc(stored, url, properties)
-    return read_jdbc_counts(spark, list(STAR_TABLES), url, properties)
+    stored = pipeline.store_star_schema(nightly_load(spark, folder), TableStore(spark))
+    exports.write_jdbc(stored, url, properties)
+    return exports.read_jdbc_counts(spark, list(pipeline.STAR_TABLES), url, properties)
 
 
 # -- graphs, sketches and models ------------------------------------------------
 
 def shared_session_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.operators.graph import shared_session_customer_groups as groups
 
-    return groups(nightly_load(spark, folder).kept_web)
+    return graph.shared_session_customer_groups(nightly_load(spark, folder).kept_web)
 
 
 def approx_sessions_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.operators.sketches import approx_distinct_per_group
 
     kept = nightly_load(spark, folder).kept_web
-    return approx_distinct_per_group(kept, ["customer_id"], "session", "sessions_estimate")
+    return sketches.approx_distinct_per_group(kept, ["customer_id"], "session", "sessions_estimate")
 
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.operators.sketches import approx_distinct
-    from cartflow.plans.web import with_day
 
-    days = with_day(nightly_load(spark, folder).kept_web)
+    days = web.with_day(nightly_load(spark, folder).kept_web)
     return days.groupBy("day").agg(
-        approx_distinct(F.col("customer_id")).alias("customers_estimate"), F.count(F.lit(1)).alias("events")
+        sketches.approx_distinct(F.col("customer_id")).alias("customers_estimate"), F.count(F.lit(1)).alias("events")
     )
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from cartflow.operators.sketches import approx_quantiles
 
     fact = nightly_load(spark, folder).fact_sales
-    return approx_quantiles(fact, ["currency"], "amount_usd", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
+    return sketches.approx_quantiles(fact, ["currency"], "amount_usd", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
 
 
 def approx_top_viewed_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    from cartflow.operators.sketches import top_counts
 
     views = nightly_load(spark, folder).kept_web.where(F.col("event") == "view")
-    return top_counts(views, "product_id", k, "views_estimate")
+    return sketches.top_counts(views, "product_id", k, "views_estimate")
 
 
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fits the returns model on all kept sales and scores every sales row."""
-    from cartflow.plans.returns_model import fit_return_model, return_features, score_returns
 
     load = nightly_load(spark, folder)
-    feats = return_features(load.sales_pairs, load.dim_customers)
-    model = fit_return_model(feats)
-    return score_returns(model, feats)
+    feats = returns_model.return_features(load.sales_pairs, load.dim_customers)
+    model = returns_model.fit_return_model(feats)
+    return returns_model.score_returns(model, feats)
 
 
 # -- general operators applied to the shop tables -----------------------------
@@ -483,7 +474,6 @@ def repeated_customer_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_stats_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Per order currency of the sales fact: sum, mean, count, min and max of the USD amount."""
-    from cartflow.functions.numbers import exact_mean_double
 
     fact = nightly_load(spark, folder).fact_sales
     agg = profiling.group_aggregate(fact, ["currency"], {"amount_usd": "sum"})
