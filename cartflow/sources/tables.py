@@ -63,6 +63,9 @@ SOURCE_FILES = {
 
 # The line-level sources: everything downstream scales with them.
 LINE_SOURCES = ("orders", "web_events")
+# Upper bound on the tasks a single under-split input is spread over; such an
+# input is at most one file split (about 128 MB), so tasks stay above a few MB.
+MAX_SPREAD = 64
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
@@ -82,13 +85,14 @@ def read_source(spark: SparkSession, folder: str, source: str, min_partitions: i
     """Read one raw source (``orders``, ``products``, ...) from ``folder``.
 
     Line-level sources are spread over at least ``min_partitions`` tasks
-    (default: the cluster's default parallelism) when their files split into
-    fewer.
+    (default: the cluster's default parallelism, at most ``MAX_SPREAD``) when
+    their files split into fewer.
     """
     name, schema = SOURCE_FILES[source]
     df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if source in LINE_SOURCES:
-        df = spread(df, spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions)
+        wanted = min(spark.sparkContext.defaultParallelism, MAX_SPREAD) if min_partitions is None else min_partitions
+        df = spread(df, wanted)
     return df
 
 
