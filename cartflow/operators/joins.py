@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``salted_lookup`` joins many lines to a table with one row per key.  The
-hot keys are the ``HOT_KEYS`` keys with the most lines (and more than
-``MIN_HOT_LINES`` each), taken with a bounded top-k over the per-key counts;
-the list never has more than ``HOT_KEYS`` values, so it is brought to the
-driver and used as a literal set.  Any key holding a large share of the lines
-is certainly among them.  Without hot keys the join is a plain shuffle join.  Lines of a hot
+``salted_lookup`` joins many lines to a table with rows per key.  The hot
+keys are found in one pass over the lines with a frequent-items sketch
+(``approx_top_k``): each task keeps a bounded sketch and only the sketches
+are merged, so no key is shuffled to find them.  Any key holding more than
+``1 / (10 * HOT_KEYS)`` of the lines is reported; the keys reported with more
+than ``MIN_HOT_LINES`` lines are the hot ones.  The list never has more than
+``HOT_KEYS`` values, so it is brought to the driver and used as a literal
+set.  Without hot keys the join is a plain shuffle join.  Lines of a hot
 key get a salt that spreads them over ``salt_buckets`` tasks, and only the
 hot keys' rows of the per-key table are replicated once per salt.  Every
 other key joins exactly as in a plain shuffle join; salting a key that turns
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are salted: the keys with the most lines.
+# At most this many keys are salted: the most frequent keys the sketch reports.
 HOT_KEYS = 1000
 # A key with this many lines or fewer is never salted.
 MIN_HOT_LINES = 1000
@@ -28,28 +30,21 @@ def salted_lookup(
     per_key: DataFrame,
     line_key: str,
     table_key: str,
-    count_col: str,
     spread_by: Column,
     salt_buckets: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join ``lines`` to ``per_key`` on ``line_key <=> table_key`` (null-safe), salting hot keys.
 
-    ``per_key`` has one row per key with ``count_col`` = the number of lines
-    carrying that key; ``spread_by`` is a per-line value (such as a line
-    number) that spreads a hot key's lines over the salt buckets.  Returns
-    the lines with ``per_key``'s columns, without the helper columns.
+    ``spread_by`` is a per-line value (such as a line number) that spreads a
+    hot key's lines over the salt buckets.  Returns the lines with
+    ``per_key``'s columns, without the helper columns.
     """
     spark = lines.sparkSession
     buckets = salt_buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    hot = [
-        r[0]
-        for r in per_key.where(F.col(count_col) > MIN_HOT_LINES)
-        .orderBy(F.desc(count_col))
-        .limit(HOT_KEYS)
-        .select(table_key)
-        .collect()
-    ]
+    sketch = f"approx_top_k(`{line_key}`, {HOT_KEYS}, {HOT_KEYS * 10})"
+    top = lines.agg(F.expr(sketch).alias("top")).first()["top"] or []
+    hot = [r["item"] for r in top if r["count"] > MIN_HOT_LINES]
     cond = lines[line_key].eqNullSafe(per_key[table_key])
     if not hot:
         return lines.join(per_key, cond, how)

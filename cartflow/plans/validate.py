@@ -102,8 +102,8 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
     """Add ``is_first``: true on the earliest line (by ``line_no``) of each key; null keys form one group.
 
     One table with a row per key (null included) carries everything the
-    lines need to know about their key: the first line number and the line
-    count (a grouped aggregate with map-side partial aggregation), whether an
+    lines need to know about their key: the first line number (a grouped
+    ``min`` with map-side partial aggregation), whether an
     earlier batch already met the key (``seen``, null allowed), and whether a
     return names it (``returned``, which adds ``_returned``).  Those extra
     facts are joined key to key, so no join there meets a hot key twice.
@@ -111,9 +111,7 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
     which spreads a key holding a large share of the lines (such as the null
     id) over many tasks.
     """
-    stats = orders.groupBy(F.col(key).alias("_key")).agg(
-        F.min("line_no").alias("_first_line"), F.count(F.lit(1)).alias("_lines")
-    )
+    stats = orders.groupBy(F.col(key).alias("_key")).agg(F.min("line_no").alias("_first_line"))
     if seen is not None:
         earlier = seen.select(F.col(key).alias("_seen_key")).distinct().withColumn("_seen", F.lit(True))
         stats = stats.join(earlier, stats["_key"].eqNullSafe(earlier["_seen_key"]), "left").drop("_seen_key")
@@ -121,7 +119,7 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
         ret = (returned.where(F.col(key).isNotNull()).select(F.col(key).alias("_returned_key")).distinct()
                .withColumn("_ret", F.lit(True)))
         stats = stats.join(ret, stats["_key"] == ret["_returned_key"], "left").drop("_returned_key")
-    joined = salted_lookup(orders, stats, key, "_key", "_lines", F.col("line_no"))
+    joined = salted_lookup(orders, stats, key, "_key", F.col("line_no"))
     is_first = F.col("line_no") == F.col("_first_line")
     if seen is not None:
         is_first = is_first & F.col("_seen").isNull()

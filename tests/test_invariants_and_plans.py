@@ -102,7 +102,7 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_results(spark):
     assert len(flagged) == 6000
     assert first == {0, 1} | {i for i in range(6000) if i % 3 == 2}
     per_key = lines.groupBy(F.col("order_id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    joined = salted_lookup(lines, per_key, "order_id", "k", "n", F.col("line_no"), salt_buckets=16)
+    joined = salted_lookup(lines, per_key, "order_id", "k", F.col("line_no"), salt_buckets=16)
     assert joined.count() == 6000
     assert joined.where(F.col("order_id").isNull() & F.col("k").isNull()).count() == 2000
     plan = joined._jdf.queryExecution().executedPlan().toString()
