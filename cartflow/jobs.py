@@ -39,30 +39,39 @@ def nightly_load(spark: SparkSession, folder: str) -> NightlyLoad:
 # -- normalisation and validation -------------------------------------------
 
 def normalize_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines with missing-value tokens nulled, text stripped, ids and currency upper-cased."""
     return normalize_orders(read_source(spark, folder, "orders"))
 
 
 def normalize_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records flattened and cleaned: stripped, ids upper-cased, names and cities title-cased,
+    email and country lower-cased."""
     return normalize_customers(read_source(spark, folder, "customers"))
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line's first failed rule in rule order, or null when the line is kept."""
     return nightly_load(spark, folder).orders_tagged.select("line_no", "reject_reason")
 
 
 def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalogue line's reject reason: missing product id, then unknown currency."""
     return nightly_load(spark, folder).products_tagged.select("line_no", "reject_reason")
 
 
 def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer record's reject reason: set only when the id is missing."""
     return nightly_load(spark, folder).customers_tagged.select("line_no", "reject_reason")
 
 
 def validate_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return nightly_load(spark, folder).returns_tagged.select("return_id", "order_id", "reason", "return_date", "reject_reason")
+    """Cleaned return lines with a reject reason when the order id is missing."""
+    tagged = nightly_load(spark, folder).returns_tagged
+    return tagged.select("return_id", "order_id", "reason", "return_date", "reject_reason")
 
 
 def validate_web_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpacked web-event lines with their reject reason: unknown customer, then unknown product."""
     return nightly_load(spark, folder).web_tagged.select(
         "line_no", "session", "customer_id", "event", "product_id", "reject_reason"
     )
@@ -78,67 +87,82 @@ def orders_kept_and_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_orders_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line flagged true when it is the first line of its order id."""
     return audit.first_line_of_each_order(nightly_load(spark, folder).orders)
 
 
 def find_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose id appears on several lines, with the count and their position within the id."""
     return audit.find_duplicate_orders(nightly_load(spark, folder).orders)
 
 
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected line of every source with its source, line number and reason."""
     return nightly_load(spark, folder).reject_log
 
 
 def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per source and reason, with lines in and lines kept per source."""
     load = nightly_load(spark, folder)
     return audit.rejects_by_rule(load.reject_log, load.source_lines())
 
 
 def rejects_by_order_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines per month of their parsed date and reject reason."""
     return audit.rejects_by_order_month(nightly_load(spark, folder).orders_tagged)
 
 
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer and product ids listed on more than one line, with first and last line."""
     load = nightly_load(spark, folder)
     return audit.duplicate_dimension_keys(load.customers, load.products)
 
 
 def country_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned country spelling, the canonical country it maps to, and its record count."""
     return audit.country_spelling_map(nightly_load(spark, folder).customers)
 
 
 def distinct_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order currencies, whether the rate snapshot covers them, and their line counts."""
     load = nightly_load(spark, folder)
     return audit.distinct_currencies(load.orders, load.rates)
 
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order-date text with its parsed date and line count."""
     return audit.parse_order_dates(nightly_load(spark, folder).orders)
 
 
 def parse_date_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order-date text with the strict parse and a lenient format guess, for exploration."""
     return audit.parse_dates_lenient(nightly_load(spark, folder).orders)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept order lines dated before an earlier line of the export, with how many days late."""
     return audit.late_order_lines(nightly_load(spark, folder).kept_orders)
 
 
 # -- star schema ------------------------------------------------------------
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and stores the product dimension; returns the stored table."""
     return TableStore(spark).write("dim_products", nightly_load(spark, folder).dim_products)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and stores the customer dimension; returns the stored table."""
     return TableStore(spark).write("dim_customers", nightly_load(spark, folder).dim_customers)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and stores the sales fact; returns the stored table."""
     return TableStore(spark).write("fact_sales", nightly_load(spark, folder).fact_sales)
 
 
 def feature_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds and stores the per-customer features; returns the stored table."""
     return TableStore(spark).write("feature_customers", nightly_load(spark, folder).feature_customers)
 
 
@@ -149,14 +173,17 @@ def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
 # -- dashboard reports (read the stored tables) ------------------------------
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard KPI over the stored fact: total net revenue, returned orders included."""
     return reports.total_revenue(_stored_fact(spark, folder))
 
 
 def return_rate_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard KPI over the stored fact: percentage of sales rows whose order was returned."""
     return reports.return_rate_kpi(_stored_fact(spark, folder))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard chart over the stored tables: unrounded net revenue per customer country."""
     load = nightly_load(spark, folder)
     store = TableStore(spark)
     fact = store.write("fact_sales", load.fact_sales)
@@ -165,129 +192,158 @@ def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard chart over the stored fact: net revenue per price tier."""
     return reports.revenue_by_price_tier(_stored_fact(spark, folder))
 
 
 def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard chart over the stored fact: net revenue per order date."""
     return reports.revenue_over_time(_stored_fact(spark, folder))
 
 
 # -- other sales reports ----------------------------------------------------
 
 def total_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Total net revenue converted to USD."""
     return reports.total_revenue_usd(nightly_load(spark, folder).fact_sales)
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """USD net revenue and sales rows per customer country and calendar month."""
     load = nightly_load(spark, folder)
     return reports.monthly_revenue_by_country(load.fact_sales, load.dim_customers)
 
 
 def premium_vs_standard_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, sales rows, USD spend and returned share for premium and other customers."""
     load = nightly_load(spark, folder)
     return reports.premium_vs_standard_revenue(load.fact_sales, load.dim_customers)
 
 
 def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows and net revenue per order currency, locally and in USD."""
     return reports.revenue_by_currency(nightly_load(spark, folder).fact_sales)
 
 
 def orders_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows, USD total and USD mean per product category."""
     return reports.orders_by_category(nightly_load(spark, folder).sales_pairs)
 
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned share of sales rows per product category."""
     return reports.return_rate_by_category(nightly_load(spark, folder).sales_pairs)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Net and USD revenue per product category and price tier."""
     return reports.revenue_by_category(nightly_load(spark, folder).sales_pairs)
 
 
 def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept return lines per product category and return reason."""
     load = nightly_load(spark, folder)
 
     return reports.return_reasons_by_category(validate.kept(load.returns_tagged), load.sales_pairs)
 
 
 def return_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each cleaned return reason occurs, most frequent first."""
     return profiling.value_counts(nightly_load(spark, folder).returns_tagged, "reason")
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 products with the most USD net revenue."""
     return reports.top_products_by_revenue(nightly_load(spark, folder).fact_sales, k=20)
 
 
 def order_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order date of the sales fact and the days they span."""
     return reports.order_date_range(nightly_load(spark, folder).fact_sales)
 
 
 def describe_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of the USD sales amounts."""
     return reports.describe_amounts(nightly_load(spark, folder).fact_sales, "amount_usd")
 
 
 def top_k_orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 earliest and the 10 latest sales rows by order date."""
     return reports.top_k_orders_by_date(nightly_load(spark, folder).fact_sales, k=10)
 
 
 # -- customer features --------------------------------------------------------
 
 def buyers_without_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers with no kept web activity."""
     return features.buyers_without_sessions(nightly_load(spark, folder).feature_customers)
 
 
 def customer_recency_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers and their USD spend per recency segment."""
     return features.customer_recency_segments(nightly_load(spark, folder).feature_customers)
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buying customers with two or more sales rows."""
     return features.repeat_purchase_rate(nightly_load(spark, folder).feature_customers)
 
 
 def return_rate_percent_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buying customer's returned share written as percentage text."""
     load = nightly_load(spark, folder)
     return features.return_rate_percent_text(load.fact_sales, load.cfg.as_of_date())
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with the highest USD spend."""
     return features.top_customers_by_spend(nightly_load(spark, folder).feature_customers, k=20)
 
 
 # -- web sessions ---------------------------------------------------------------
 
 def session_funnel_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer session: lines and whether it carted, purchased, or carted without purchase."""
     return web.session_funnel_flags(nightly_load(spark, folder).kept_web)
 
 
 def session_event_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer session: the sorted set of event types, with cart and removal flags."""
     return web.session_event_set(nightly_load(spark, folder).kept_web)
 
 
 def customer_event_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: every event type in log order."""
     return web.customer_event_list(nightly_load(spark, folder).kept_web)
 
 
 def cart_abandonment_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: cart sessions and abandonment under both definitions, with both rates."""
     return web.cart_abandonment_by_customer(nightly_load(spark, folder).kept_web)
 
 
 def shared_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions used by two or more customers."""
     return web.shared_sessions(nightly_load(spark, folder).kept_web)
 
 
 def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: sessions, and those that viewed, carted and purchased."""
     return web.conversion_funnel_daily(nightly_load(spark, folder).kept_web)
 
 
 def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct customers, lines and sessions on the web site."""
     return web.daily_active_customers(nightly_load(spark, folder).kept_web)
 
 
 def product_event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: views, carts, removals, purchases and sessions."""
     return web.product_event_funnel(nightly_load(spark, folder).kept_web)
 
 
 def visitors_without_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active on the site without a sales row: sessions, lines and cart sessions."""
     load = nightly_load(spark, folder)
     return audit.visitors_without_orders(load.customer_sessions, load.fact_sales)
 
@@ -295,50 +351,61 @@ def visitors_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 # -- general table operations on the raw and cleaned sources -------------------
 
 def filter_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records whose cleaned name starts with 'Ka'."""
     return tables.filter_prefix(normalize_customers(read_source(spark, folder, "customers")), "name", "Ka")
 
 
 def filter_not_in_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose cleaned currency is neither USD nor EUR, lines without currency included."""
     return tables.filter_not_in(normalize_orders(read_source(spark, folder, "orders")), "currency", ["USD", "EUR"])
 
 
 def row_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The order line at position 100 of the export."""
     return tables.row_at(read_source(spark, folder, "orders"), 100, order_by="line_no")
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Web-event lines other than searches, lines without an event type kept."""
     logged = unpack_web_fields(read_source(spark, folder, "web_events"))
     logged = logged.withColumn("event", F.lower("event"))
     return tables.delete_where(logged, F.col("event") == "search")
 
 
 def drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned order lines without any missing value."""
     return tables.drop_nulls(normalize_orders(read_source(spark, folder, "orders")))
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned return lines with missing reasons and dates filled with defaults."""
     returns = nightly_load(spark, folder).returns_tagged.drop("reject_reason")
     return tables.fill_nulls(returns, {"reason": "Unknown", "return_date": "1970-01-01"})
 
 
 def cast_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Order quantities as whole numbers; fails naming the column if any value is not one."""
     orders = normalize_orders(read_source(spark, folder, "orders"))
     return tables.cast_whole_number(orders.select("line_no", "quantity"), "quantity")
 
 
 def head_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five lines of the web-event log."""
     return tables.head_rows(read_source(spark, folder, "web_events"), 5, order_by="line_no")
 
 
 def tail_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The last five lines of the web-event log, in log order."""
     return tables.tail_rows(read_source(spark, folder, "web_events"), 5, order_by="line_no")
 
 
 def sort_products_by_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows ranked from the most to the least expensive in USD."""
     return audit.sort_products_by_price(nightly_load(spark, folder).dim_products)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the raw orders export."""
     raw = read_source(spark, folder, "orders")
 
     return profiling.null_profile(null_missing_tokens(raw))
@@ -346,6 +413,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Row count and each column's type and non-null count of the flattened customer export."""
     return profiling.table_profile(flatten_customers(read_source(spark, folder, "customers")))
 
 
@@ -365,6 +433,7 @@ GROUP BY f.price_tier, c.is_premium
 
 def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Records read and columns per raw source."""
     return pipeline.extract_sources(ShopSources.from_folder(spark, folder))
 
 
@@ -377,6 +446,7 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Stores the four output tables and reports the rows read back from each."""
     return pipeline.load_star_schema(nightly_load(spark, folder), TableStore(spark))
 
 
@@ -410,17 +480,20 @@ def export_to_database(spark: SparkSession, folder: str, url: str, properties: d
 
 def shared_session_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Customers linked through shared sessions, directly or through others, with group id and size."""
     return graph.shared_session_customer_groups(nightly_load(spark, folder).kept_web)
 
 
 def approx_sessions_per_customer(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Approximate distinct sessions per customer from a mergeable sketch (exact for small counts)."""
     kept = nightly_load(spark, folder).kept_web
     return sketches.approx_distinct_per_group(kept, ["customer_id"], "session", "sessions_estimate")
 
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Approximate distinct customers and exact lines per day on the web site."""
     days = web.with_day(nightly_load(spark, folder).kept_web)
     return days.groupBy("day").agg(
         sketches.approx_distinct(F.col("customer_id")).alias("customers_estimate"), F.count(F.lit(1)).alias("events")
@@ -429,12 +502,14 @@ def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFra
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
+    """Sales rows and approximate USD amount quantiles per order currency."""
     fact = nightly_load(spark, folder).fact_sales
     return sketches.approx_quantiles(fact, ["currency"], "amount_usd", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
 
 
 def approx_top_viewed_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
+    """The 10 most viewed products with their view counts."""
     views = nightly_load(spark, folder).kept_web.where(F.col("event") == "view")
     return sketches.top_counts(views, "product_id", k, "views_estimate")
 
