@@ -9,34 +9,22 @@ from pyspark.sql import functions as F
 #   yyyy-M-d   (ISO, month and day may be unpadded)
 #   d/M/yyyy   (slashes: day first)
 #   M-d-yyyy   (dashes with the year last: month first)
-# Each pattern captures (year, month, day) groups by position.
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_MONTH_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-
-
-def _ymd(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    year, month, day = part(y), part(m), part(d)
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(c.rlike(pattern) & (year >= 1), parsed)
+ORDER_DATE_FORMATS: tuple[str, ...] = ("yyyy-M-d", "d/M/yyyy", "M-d-yyyy")
+# Digits and one kind of separator only; the formats check field widths and real dates.
+_DATE_SHAPE = r"^[0-9]{1,4}([-/])[0-9]{1,2}[-/][0-9]{1,4}$"
 
 
 def parse_order_date(c: Column | str) -> Column:
     """Parse text in one of the accepted formats to a date; null when none fits.
 
     The whole value must match, the year has exactly four digits, month and day
-    one or two, and the date must exist ('31/02/2026' gives null).
+    one or two, and the date must exist ('31/02/2026' gives null).  One cheap
+    shape check guards Spark's strict date parser, tried format by format.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(
-        _ymd(c, _ISO, 1, 2, 3),
-        _ymd(c, _DAY_FIRST, 3, 2, 1),
-        _ymd(c, _MONTH_FIRST, 3, 1, 2),
-    )
+    parsed = F.coalesce(*[F.try_to_date(c, fmt) for fmt in ORDER_DATE_FORMATS])
+    # Year 0 parses in the proleptic calendar but is no real date.
+    return F.when(c.rlike(_DATE_SHAPE) & (F.year(parsed) >= 1), parsed)
 
 
 # Formats tried, in order, by the exploratory lenient parser.  Month-first

@@ -139,13 +139,23 @@ def tag_orders(
     """Normalised order lines with typed helper columns and ``reject_reason``.
 
     ``customers`` are normalised customer records and ``kept_products`` the
-    catalogue lines that passed their own rules.  Helper columns: ``_quantity``
+    catalogue lines that passed their own rules.  Text is parsed once per
+    line, right after normalisation and before any shuffle.  Helper columns: ``_quantity``
     (bigint), ``_amount`` (double), ``_order_date`` (date), ``_rate`` (double).
     ``seen_ids`` holds order ids of earlier lines processed before these
     (incremental and streaming loads); a line repeating one is a duplicate.
     ``returns`` (normalised return lines), when given, adds ``_returned``.
     """
-    df = first_line_flag(orders, seen=seen_ids, returned=returns)
+    qty = F.col("quantity")
+    typed = orders.select(
+        "*",
+        to_number("amount").alias("_amount"),
+        parse_order_date("order_date").alias("_order_date"),
+        to_whole(qty).alias("_quantity"),
+        (qty.isNotNull() & ~is_whole_number(qty)).alias("_bad_quantity"),
+        (qty.isNotNull() & is_negative_whole(qty)).alias("_negative_quantity"),
+    )
+    df = first_line_flag(typed, seen=seen_ids, returned=returns)
     bad_cust = unknown_keys(orders, customers, "customer_id", "_unknown_customer")
     bad_prod = unknown_keys(orders, kept_products, "product_id", "_unknown_product")
     rate = F.broadcast(rates.select(F.col("currency").alias("_rate_currency"), F.col("rate").alias("_rate")))
@@ -156,17 +166,16 @@ def tag_orders(
     )
     known_customer = F.col("customer_id").isNotNull() & F.col("_unknown_customer").isNull()
     known_product = F.col("product_id").isNotNull() & F.col("_unknown_product").isNull()
-    amount, order_date = to_number("amount"), parse_order_date("order_date")
     null_any, null_reason = missing_reason(cfg.required_columns["orders"])
-    qty = F.col("quantity")
+    amount = F.col("_amount")
     reason = (
         F.when(~F.col("is_first"), F.lit(C.DUPLICATE_ORDER))
         .when(null_any, null_reason)
         .when(~known_customer, F.lit(C.UNKNOWN_CUSTOMER))
-        .when(qty.isNotNull() & ~is_whole_number(qty), F.lit(C.BAD_QUANTITY))
-        .when(qty.isNotNull() & is_negative_whole(qty), F.lit(C.NEGATIVE_QUANTITY))
+        .when(F.col("_bad_quantity"), F.lit(C.BAD_QUANTITY))
+        .when(F.col("_negative_quantity"), F.lit(C.NEGATIVE_QUANTITY))
         .when(amount.isNull() | (amount < 0), F.lit(C.BAD_AMOUNT))
-        .when(order_date.isNull(), F.lit(C.BAD_DATE))
+        .when(F.col("_order_date").isNull(), F.lit(C.BAD_DATE))
         .when(F.col("_rate").isNull(), F.lit(C.BAD_CURRENCY))
         .when(~known_product, F.lit(C.UNKNOWN_PRODUCT))
     )
@@ -174,10 +183,10 @@ def tag_orders(
         *orders.columns,
         *(["_returned"] if returns is not None else []),
         "_rate",
-        amount.alias("_amount"),
-        order_date.alias("_order_date"),
+        "_amount",
+        "_order_date",
         reason.alias("reject_reason"),
-        to_whole(qty).alias("_quantity"),
+        "_quantity",
     )
 
 
