@@ -78,8 +78,13 @@ def validate_web_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_kept_and_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised order lines with their reason and a kept flag; see ``audit.split_orders`` for the two outputs."""
+    """Normalised order lines with their reason and a kept flag; kept and quarantined lines are also
+    stored as two tables, ``orders_kept`` and ``orders_quarantine``."""
     t = nightly_load(spark, folder).orders_tagged
+    kept_lines, quarantine = audit.split_orders(t)
+    store = TableStore(spark)
+    store.write("orders_kept", kept_lines)
+    store.write("orders_quarantine", quarantine)
     return t.select(
         "line_no", "order_id", "customer_id", "product_id", "quantity", "amount", "currency", "order_date",
         "reject_reason", F.col("reject_reason").isNull().alias("kept"),

@@ -41,11 +41,6 @@ def rates_table(exchange_rates: DataFrame) -> DataFrame:
     return exchange_rates.select(F.explode("rates").alias("currency", "rate")).where(F.col("rate").isNotNull())
 
 
-def rates_by_currency(exchange_rates: DataFrame) -> DataFrame:
-    """All entries of the snapshot map, one row per currency, null rates kept: (base, as_of, currency, rate)."""
-    return exchange_rates.select("base", "as_of", F.explode("rates").alias("currency", "rate"))
-
-
 def missing_reason(columns: tuple[str, ...]) -> tuple[Column, Column]:
     """(any of ``columns`` is null, the reject reason naming the null ones in order)."""
     any_null = F.lit(False)

@@ -128,3 +128,20 @@ def test_table_operations_keep_pandas_null_semantics(spark):
     agg = profiling.group_aggregate(df, ["cur"], {"amt": "sum"}).where("cur = 'EUR'").first()
     assert agg.amt_sum == 0
     assert profiling.find_duplicates(both, ["cur"]).where(F.col("cur").isNull()).count() == 2
+
+
+def test_column_and_row_operations(spark):
+    from cartflow.operators import tables
+
+    # Made-up rows.
+    df = spark.createDataFrame([(0, "a", 3.0), (1, "b", None), (2, "c", 1.0)], "line_no bigint, k string, v double")
+    assert tables.select_columns(df, ["v", "k"]).columns == ["v", "k"]
+    assert tables.drop_columns(df, ["v"]).columns == ["line_no", "k"]
+    assert tables.rename_columns(df, {"k": "key"}).columns == ["line_no", "key", "v"]
+    assert tables.rename_columns(df, names=["a", "b", "c"]).columns == ["a", "b", "c"]
+    assert [r.k for r in tables.filter_in(df, "k", ["a", "c"]).orderBy("line_no").collect()] == ["a", "c"]
+    assert tables.row_with_label(df, 1).first().k == "b"
+    ids = spark.createDataFrame([(0,), (2,), (2,)], "line_no bigint")
+    assert [r.line_no for r in tables.delete_rows(df, ids, "line_no").collect()] == [1]
+    assert [r.line_no for r in tables.top_k(df, "v", 2, tiebreak="line_no").collect()] == [0, 2]
+    assert [r.line_no for r in tables.top_k(df, "v", 1, largest=False).collect()] == [2]
