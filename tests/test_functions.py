@@ -145,3 +145,16 @@ def test_column_and_row_operations(spark):
     assert [r.line_no for r in tables.delete_rows(df, ids, "line_no").collect()] == [1]
     assert [r.line_no for r in tables.top_k(df, "v", 2, tiebreak="line_no").collect()] == [0, 2]
     assert [r.line_no for r in tables.top_k(df, "v", 1, largest=False).collect()] == [2]
+
+
+def test_lenient_dates_agree_with_strict_parse_and_read_more_formats(spark, odd):
+    from cartflow import jobs
+    from cartflow.functions import parse_date_lenient
+
+    rows = jobs.parse_date_lenient(spark, odd).collect()
+    strict_ok = [r for r in rows if r["strict_date"] is not None]
+    assert strict_ok and all(r["lenient_date"] == r["strict_date"] for r in strict_ok if "/" not in r["order_date"])
+    # Made-up texts in formats the strict parser refuses.
+    extra = ["2026/03/04", "20260304", "4 Mar 2026", "2026-03-04 10:00", "2026-03-04T10:00:00"]
+    got = one_col(spark, extra, parse_date_lenient)
+    assert got == [dt.date(2026, 3, 4)] * len(extra)
