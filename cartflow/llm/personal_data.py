@@ -249,4 +249,6 @@ def masked(documents: DataFrame) -> DataFrame:
 
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     text = F.when(F.size("spans") > 0, F.aggregate(by_place, first, put, rest)).otherwise(F.col("text"))
-    return with_personal_data(documents).withColumn("text", text).select(*documents.columns)
+    # The row travels as one column, so that none of its columns can clash with those added here.
+    found = with_personal_data(documents.select("text", F.struct(*documents.columns).alias("_row")))
+    return found.withColumn("_row", F.col("_row").withField("text", text)).select("_row.*")

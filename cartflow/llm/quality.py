@@ -70,8 +70,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 20
     return fit(matrix, rows.quality.to_numpy(dtype=float))
 
 
-def with_quality(documents: DataFrame, trees: Trees) -> DataFrame:
-    """Add ``score``: the probability that a whole text is of quality 1, null and empty texts included."""
+def with_quality(documents: DataFrame, trees: Trees, name: str = "score") -> DataFrame:
+    """Add column ``name``: the probability that a whole text is of quality 1, null and empty texts included."""
     shared = documents.sparkSession.sparkContext.broadcast(trees)
 
     @F.pandas_udf("double")
@@ -79,4 +79,4 @@ def with_quality(documents: DataFrame, trees: Trees) -> DataFrame:
         matrix = np.array([text_statistics(t) for t in texts], dtype=float).reshape(len(texts), STATISTICS)
         return pd.Series(shared.value.probability(matrix))
 
-    return documents.withColumn("score", scored("text"))
+    return documents.withColumn(name, scored("text"))
