@@ -21,7 +21,7 @@ from cartflow.llm.storage import new_folder, read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose text is more likely of quality 0 than 1, by all labels of the folder."""
     trees = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality.with_quality(docs, trees).where("score >= 0.5").select(*docs.columns)
+    return quality.with_quality(docs, trees, "_quality").where("_quality >= 0.5").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
