@@ -82,7 +82,7 @@ def orders_kept_and_rejected(spark: SparkSession, folder: str) -> DataFrame:
     stored as two tables, ``orders_kept`` and ``orders_quarantine``."""
     t = nightly_load(spark, folder).orders_tagged
     kept_lines, quarantine = audit.split_orders(t)
-    store = TableStore(spark)
+    store = TableStore(spark, made_from=folder)
     store.write("orders_kept", kept_lines)
     store.write("orders_quarantine", quarantine)
     return t.select(
@@ -102,8 +102,11 @@ def find_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected line of every source with its source, line number and reason."""
-    return nightly_load(spark, folder).reject_log
+    """Every rejected line of every source with its source, line number and reason; also written to the reject log."""
+    load = nightly_load(spark, folder)
+    path = f"{TableStore(spark).root}/reject_log"
+    exports.append_reject_log(load.reject_log, path, load.cfg.as_of_date().isoformat())
+    return load.reject_log
 
 
 def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,57 +156,55 @@ def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the product dimension; returns the stored table."""
-    return TableStore(spark).write("dim_products", nightly_load(spark, folder).dim_products)
+    return TableStore(spark, made_from=folder).write("dim_products", nightly_load(spark, folder).dim_products)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the customer dimension; returns the stored table."""
-    return TableStore(spark).write("dim_customers", nightly_load(spark, folder).dim_customers)
+    return TableStore(spark, made_from=folder).write("dim_customers", nightly_load(spark, folder).dim_customers)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the sales fact; returns the stored table."""
-    return TableStore(spark).write("fact_sales", nightly_load(spark, folder).fact_sales)
+    return TableStore(spark, made_from=folder).write("fact_sales", nightly_load(spark, folder).fact_sales)
 
 
 def feature_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the per-customer features; returns the stored table."""
-    return TableStore(spark).write("feature_customers", nightly_load(spark, folder).feature_customers)
+    return TableStore(spark, made_from=folder).write("feature_customers", nightly_load(spark, folder).feature_customers)
 
 
-def _stored_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return TableStore(spark).write("fact_sales", nightly_load(spark, folder).fact_sales)
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored table if an earlier job made it from ``folder``; else it is built and stored first."""
+    store = TableStore(spark, made_from=folder)
+    return store.read(name) if store.is_current(name) else store.write(name, getattr(nightly_load(spark, folder), name))
 
 
 # -- dashboard reports (read the stored tables) ------------------------------
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard KPI over the stored fact: total net revenue, returned orders included."""
-    return reports.total_revenue(_stored_fact(spark, folder))
+    return reports.total_revenue(_stored(spark, folder, "fact_sales"))
 
 
 def return_rate_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard KPI over the stored fact: percentage of sales rows whose order was returned."""
-    return reports.return_rate_kpi(_stored_fact(spark, folder))
+    return reports.return_rate_kpi(_stored(spark, folder, "fact_sales"))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard chart over the stored tables: unrounded net revenue per customer country."""
-    load = nightly_load(spark, folder)
-    store = TableStore(spark)
-    fact = store.write("fact_sales", load.fact_sales)
-    dim = store.write("dim_customers", load.dim_customers)
-    return reports.revenue_by_country(fact, dim)
+    return reports.revenue_by_country(_stored(spark, folder, "fact_sales"), _stored(spark, folder, "dim_customers"))
 
 
 def revenue_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard chart over the stored fact: net revenue per price tier."""
-    return reports.revenue_by_price_tier(_stored_fact(spark, folder))
+    return reports.revenue_by_price_tier(_stored(spark, folder, "fact_sales"))
 
 
 def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard chart over the stored fact: net revenue per order date."""
-    return reports.revenue_over_time(_stored_fact(spark, folder))
+    return reports.revenue_over_time(_stored(spark, folder, "fact_sales"))
 
 
 # -- other sales reports ----------------------------------------------------
@@ -445,20 +446,20 @@ def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly load: stores the four tables, appends this run's reject log, reports rows written."""
 
-    store = TableStore(spark)
+    store = TableStore(spark, made_from=folder)
     return pipeline.run_load(nightly_load(spark, folder), store, f"{store.root}/reject_log")
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
     """Stores the four output tables and reports the rows read back from each."""
-    return pipeline.load_star_schema(nightly_load(spark, folder), TableStore(spark))
+    return pipeline.load_star_schema(nightly_load(spark, folder), TableStore(spark, made_from=folder))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the product dimension as CSV (header, no index) and returns it as read back."""
 
-    store = TableStore(spark)
+    store = TableStore(spark, made_from=folder)
     dim = nightly_load(spark, folder).dim_products.drop("line_no")
     path = f"{store.root}/exports/dim_products_csv"
     exports.write_csv(dim, path)
@@ -466,17 +467,18 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_over_tables(spark: SparkSession, folder: str, sql: str = SAMPLE_SQL) -> DataFrame:
-    """Stores the output tables and runs ``sql`` over them (tables visible by their names)."""
+    """Runs ``sql`` over the stored output tables, visible by their names; stores them first if ``folder`` has none."""
 
-    store = TableStore(spark)
-    pipeline.store_star_schema(nightly_load(spark, folder), store)
+    store = TableStore(spark, made_from=folder)
+    if not all(store.is_current(name) for name in pipeline.STAR_TABLES):
+        pipeline.store_star_schema(nightly_load(spark, folder), store)
     return pipeline.run_sql(spark, store, sql)
 
 
 def export_to_database(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Replaces the four output tables in the JDBC database at ``url`` and reports the rows read back."""
 
-    stored = pipeline.store_star_schema(nightly_load(spark, folder), TableStore(spark))
+    stored = pipeline.store_star_schema(nightly_load(spark, folder), TableStore(spark, made_from=folder))
     exports.write_jdbc(stored, url, properties)
     return exports.read_jdbc_counts(spark, list(pipeline.STAR_TABLES), url, properties)
 

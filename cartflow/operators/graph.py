@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def linked_components(memberships: DataFrame, entity: str, group: str, max_rounds: int = 100) -> DataFrame:
+def linked_components(memberships: DataFrame, entity: str, group: str) -> DataFrame:
     """(entity, component, component_size) for every entity linked to at least one other.
 
     ``component`` is the smallest entity id in the connected component.
@@ -34,7 +34,7 @@ def linked_components(memberships: DataFrame, entity: str, group: str, max_round
     linking = m.groupBy(group).agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") >= 2)
     m = m.join(linking.select(group), group, "left_semi").checkpoint(eager=True)
     labels = m.select(entity).distinct().withColumn("_label", F.col(entity)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         group_label = m.join(labels, entity).groupBy(group).agg(F.min("_label").alias("_group_label"))
         new = m.join(group_label, group).groupBy(entity).agg(F.min("_group_label").alias("_label"))
         hop = new.select(F.col(entity).alias("_via"), F.col("_label").alias("_hop"))
@@ -52,8 +52,6 @@ def linked_components(memberships: DataFrame, entity: str, group: str, max_round
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "_label").select(entity, F.col("_label").alias("component"), "component_size")
 

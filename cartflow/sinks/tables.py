@@ -1,14 +1,15 @@
 """Stored output tables in the session catalog.
 
-Tables are written in overwrite mode and registered in one database of the
-session catalog; by default their files live in the warehouse the cluster
-configures (``spark.sql.warehouse.dir``).  An overwrite commits through
-Spark's output committer: a failed write leaves no partial files visible, and
-rerunning the write leaves exactly one full copy.
+Every write of a table goes to a folder of its own, and the catalog entry moves
+there once the files are complete.  A failed write leaves the old version in
+place, and jobs that write the same table at once never touch each other's
+files.  Older versions stay on disk until someone removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "shop"
@@ -17,17 +18,17 @@ DEFAULT_DATABASE = "shop"
 class TableStore:
     """Write and read named output tables in one catalog database.
 
-    Each table's files live at ``<root>/<name>`` (by default under the
-    session's warehouse folder) and the catalog entry points there, so a
-    table can be replaced even when a new session finds its files already
-    in place.
+    Each version of a table lives at ``<root>/<name>/version-<id>``, by default
+    under the session's warehouse folder (``spark.sql.warehouse.dir``).
+    ``made_from`` names the input of the tables; it is stored with each.
     """
 
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, root: str | None = None,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", made_from: str = ""):
         self.spark = spark
         self.database = database
         self.fmt = fmt
+        self.made_from = made_from
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         self.root = (root or f"{warehouse.rstrip('/')}/{database}.db").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -39,14 +40,18 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table."""
-        path = self.location(name)
-        df.write.mode("overwrite").format(self.fmt).save(path)
-        if self.exists(name):
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self.spark.catalog.createTable(self.qualified(name), path=path, source=self.fmt)
-        return self.read(name)
+        """Replace table ``name`` with ``df`` and return the rows written."""
+        path = f"{self.location(name)}/version-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")  # its files stay
+        self.spark.catalog.createTable(
+            self.qualified(name), path=path, source=self.fmt, schema=df.schema, description=self.made_from
+        )
+        return self.spark.read.schema(df.schema).format(self.fmt).load(path)
+
+    def is_current(self, name: str) -> bool:
+        """Whether the table is there and was made from this store's input."""
+        return self.exists(name) and self.spark.catalog.getTable(f"{self.database}.{name}").description == self.made_from
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

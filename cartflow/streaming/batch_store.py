@@ -1,7 +1,7 @@
 """Exactly-once storage for work done in numbered batches.
 
-Every output of batch ``k`` is written to partition ``batch_id=k`` of its
-table with dynamic partition overwrite.  Replaying a batch (after a restart
+Every output of batch ``k`` replaces partition ``batch_id=k`` of its table, also
+when it has no rows.  Replaying a batch (after a restart
 from a streaming checkpoint, or a merge applied twice) rewrites the same
 partition with the same rows, and state read by batch ``k`` is taken only
 from partitions below ``k``, so a replay sees exactly what the first attempt
@@ -27,23 +27,20 @@ class BatchStore:
         return f"{self.root}/{table}"
 
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(table))
-        )
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
     def read(self, table: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
         """All rows of ``table`` (or those of batches before ``before_batch``), without ``batch_id``.
 
-        A table nothing has been written to yet reads as empty.
+        A table nothing has been written to yet reads as empty; any other
+        trouble with reading it is raised.
         """
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
             df = self.spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = self.spark.createDataFrame([], full)
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
