@@ -207,6 +207,21 @@ def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_over_time(_stored(spark, folder, "fact_sales"))
 
 
+def revenue_by_day_and_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per order date and order currency, which breaks the mixed-currency dashboard total down."""
+    return reports.revenue_by_day_and_currency(_stored(spark, folder, "fact_sales"))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order, months with orders and USD spend of each buying customer, for retention reports."""
+    return reports.customer_lifetime_summary(_stored(spark, folder, "fact_sales"))
+
+
+def returns_by_reason_and_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept return lines per capitalised reason and month, to watch return causes over time."""
+    return reports.returns_by_reason_and_month(validate.kept(nightly_load(spark, folder).returns_tagged))
+
+
 # -- other sales reports ----------------------------------------------------
 
 def total_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:

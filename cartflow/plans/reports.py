@@ -209,3 +209,27 @@ def top_k_orders_by_date(fact: DataFrame, k: int = 10) -> DataFrame:
     b = last.select(F.lit("last").alias("end"), F.row_number().over(wl).alias("rank"), *cols)
     return a.unionByName(b)
 
+
+def revenue_by_day_and_currency(fact: DataFrame) -> DataFrame:
+    """Net revenue per order date and order currency, in that currency, returned orders included."""
+    return fact.groupBy("order_date", "currency").agg(money(exact_sum("net_revenue")).alias("revenue"))
+
+
+def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
+    """Per buying customer: first and last order date, calendar months with orders, and USD spend before the discount."""
+    # One row per customer and month first, so that a busy customer's lines are added up before they meet.
+    months = fact.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"), exact_sum("amount_usd").alias("usd")
+    )
+    return months.groupBy("customer_id").agg(
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
+        F.count("month").alias("months_with_orders"),
+        F.sum("usd").cast("double").alias("spend_usd"),
+    )
+
+
+def returns_by_reason_and_month(returns: DataFrame) -> DataFrame:
+    """Kept return lines per reason and month; lines without a real ``yyyy-MM-dd`` date have month null."""
+    dated = F.when(F.col("return_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("return_date").try_cast("date"))
+    return returns.groupBy("reason", F.trunc(dated, "month").alias("month")).agg(F.count(F.lit(1)).alias("returns"))
