@@ -16,7 +16,7 @@ leaves the small set of unknown ids, and the lines are joined against that
 set, which AQE broadcasts when its size at run time allows.  The first-line
 lookup is a pre-aggregated ``min`` per order id; the returned flag and the
 earlier-batch flag are joined to that per-id table, and the lines meet it
-once, with ids holding a large share of the lines salted over many tasks.
+once, on the line number, which no two ids share.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from cartflow import config as C
 from cartflow.config import DEFAULT_CONFIG, ShopConfig
 from cartflow.functions.dates import parse_order_date
 from cartflow.functions.numbers import is_negative_whole, is_whole_number, to_number, to_whole
-from cartflow.operators.joins import salted_lookup
 
 
 def rates_table(exchange_rates: DataFrame) -> DataFrame:
@@ -102,9 +101,10 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
     earlier batch already met the key (``seen``, null allowed), and whether a
     return names it (``returned``, which adds ``_returned``).  Those extra
     facts are joined key to key, so no join there meets a hot key twice.
-    The lines then meet the per-key table once, through ``salted_lookup``,
-    which spreads a key holding a large share of the lines (such as the null
-    id) over many tasks.
+    The lines then meet the per-key table once, on the number of the key's
+    first line: a key holding a large share of the lines (such as the null
+    id) is spread over all tasks.  ``_returned`` is therefore set on first
+    lines only; no other line can be kept.
     """
     stats = orders.groupBy(F.col(key).alias("_key")).agg(F.min("line_no").alias("_first_line"))
     if seen is not None:
@@ -114,8 +114,9 @@ def first_line_flag(orders: DataFrame, key: str = "order_id", seen: DataFrame |
         ret = (returned.where(F.col(key).isNotNull()).select(F.col(key).alias("_returned_key")).distinct()
                .withColumn("_ret", F.lit(True)))
         stats = stats.join(ret, stats["_key"] == ret["_returned_key"], "left").drop("_returned_key")
-    joined = salted_lookup(orders, stats, key, "_key", F.col("line_no"))
-    is_first = F.col("line_no") == F.col("_first_line")
+    met = (orders["line_no"] == stats["_first_line"]) & orders[key].eqNullSafe(stats["_key"])
+    joined = orders.join(stats, met, "left")
+    is_first = F.col("_first_line").isNotNull()
     if seen is not None:
         is_first = is_first & F.col("_seen").isNull()
     extra = [F.col("_ret").isNotNull().alias("_returned")] if returned is not None else []

@@ -162,16 +162,13 @@ def customer_event_list(kept_web: DataFrame, chunk_lines: int = 65536) -> DataFr
     numbers), so sorting a very busy customer's lines is spread over many
     tasks; the final step only concatenates the sorted blocks in order.
     """
-    ev = kept_web.where(F.col("event").isNotNull()).withColumn("_block", F.floor(F.col("line_no") / chunk_lines))
-    blocks = ev.groupBy("customer_id", "_block").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "event"))).alias("_items")
-    )
+    ev = kept_web.withColumn("_block", F.floor(F.col("line_no") / chunk_lines))
+    # collect_list skips nulls, so a customer whose kept lines all have a null event gets an empty list.
+    item = F.when(F.col("event").isNotNull(), F.struct("line_no", "event"))
+    blocks = ev.groupBy("customer_id", "_block").agg(F.array_sort(F.collect_list(item)).alias("_items"))
     per_customer = blocks.groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct("_block", "_items"))).alias("_blocks")
     )
     events = F.flatten(F.transform("_blocks", lambda b: F.transform(b["_items"], lambda i: i["event"])))
-    # Customers whose kept lines all have a null event still get a row with an empty list.
-    all_customers = kept_web.select("customer_id").distinct()
-    out = all_customers.join(per_customer.select("customer_id", events.alias("events")), "customer_id", "left")
-    ev_col = F.coalesce(F.col("events"), F.array().cast("array<string>"))
-    return out.select("customer_id", ev_col.alias("events"), F.size(ev_col).cast("bigint").alias("n_events"))
+    out = per_customer.select("customer_id", events.alias("events"))
+    return out.select("customer_id", "events", F.size("events").cast("bigint").alias("n_events"))

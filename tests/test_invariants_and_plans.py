@@ -90,23 +90,24 @@ def test_late_lines_row_window_is_partitioned_by_block(spark, odd):
     assert row_windows, plan
 
 
-def test_salted_lookup_spreads_a_hot_key_and_keeps_results(spark):
-    from cartflow.operators.joins import salted_lookup
+def test_first_lines_of_hot_ids_are_found_without_gathering_their_lines(spark):
     from cartflow.plans.validate import first_line_flag
 
     # Made-up lines: a third carry a null id, a third one hot id, the rest unique ids.
     rows = [(i, None if i % 3 == 0 else ("HOT" if i % 3 == 1 else f"O{i}")) for i in range(6000)]
     lines = spark.createDataFrame(rows, "line_no bigint, order_id string")
-    flagged = first_line_flag(lines).collect()
+    marked = first_line_flag(lines)
+    flagged = marked.collect()
     first = {r["line_no"] for r in flagged if r["is_first"]}
     assert len(flagged) == 6000
     assert first == {0, 1} | {i for i in range(6000) if i % 3 == 2}
-    per_key = lines.groupBy(F.col("order_id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    joined = salted_lookup(lines, per_key, "order_id", "k", F.col("line_no"), salt_buckets=16)
-    assert joined.count() == 6000
-    assert joined.where(F.col("order_id").isNull() & F.col("k").isNull()).count() == 2000
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "explode" in plan.lower()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        by_id = [line for line in plan_text(first_line_flag(lines)).splitlines() if "hashpartitioning(" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the pre-aggregated ids are dealt by id; the lines are dealt by their unique number.
+    assert any("hashpartitioning(line_no" in line for line in by_id), by_id
 
 
 def test_row_number_within_groups_spanning_partitions(spark):
