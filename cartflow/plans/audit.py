@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions.dates import parse_date_lenient, parse_order_date
@@ -48,6 +48,26 @@ def rejects_by_rule(reject_log: DataFrame, source_lines: DataFrame) -> DataFrame
     )
 
 
+def reject_history(spark: SparkSession, log_path: str) -> DataFrame:
+    """Per night, source and reason of a stored reject log: its rejects, and how many more than in the run before.
+
+    The log holds one folder per run, named by its date (see
+    ``append_reject_log``).  In the first run every reject is new.
+    """
+    log = spark.read.schema("run_id date, table_name string, reject_reason string").json(log_path)
+    rejects = log.groupBy(F.col("run_id").alias("run_date"), "table_name", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+    # One row per run is all that is ordered here.
+    before = F.lag("run_date").over(Window.orderBy("run_date"))
+    runs = rejects.select("run_date").distinct().select("run_date", before.alias("_run_before"))
+    earlier = rejects.select(F.col("run_date").alias("_run_before"), "table_name", "reject_reason",
+                             F.col("rejected").alias("_rejected_before"))
+    joined = rejects.join(runs, "run_date").join(earlier, ["_run_before", "table_name", "reject_reason"], "left")
+    new = F.col("rejected") - F.coalesce("_rejected_before", F.lit(0))
+    return joined.select("run_date", "table_name", "reject_reason", "rejected", new.alias("new_rejects"))
+
+
 def rejects_by_order_month(tagged_orders: DataFrame) -> DataFrame:
     """Lines per (month of the parsed order date, reject reason); null month for unparsable dates."""
     return (

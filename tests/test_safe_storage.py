@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cartflow.plans.audit import reject_history
 from cartflow.sinks.exports import append_reject_log
 from cartflow.sinks.tables import TableStore
 from cartflow.sources.files import read_customers_json, read_orders_csv
@@ -47,3 +48,15 @@ def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(Exception) as error:
         store.read("t", spark.range(1).schema).count()
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
+
+
+def test_the_reject_log_grows_by_night_and_shows_new_rejects(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), "table_name string, line_no bigint, reject_reason string"
+    first = spark.createDataFrame([("orders", 1, "Bad date"), ("returns", None, "Missing")], schema)
+    second = spark.createDataFrame([("orders", 1, "Bad date"), ("orders", 4, "Bad date"), ("web_events", 2, "Unknown")], schema)
+    for night, rejects in (("2026-06-29", first), ("2026-07-01", second), ("2026-07-01", second), ("2026-06-29", first)):
+        append_reject_log(rejects, log, night)
+    found = reject_history(spark, log).orderBy("run_date", "table_name")
+    assert [(str(r.run_date), r.table_name, r.rejected, r.new_rejects) for r in found.collect()] == [
+        ("2026-06-29", "orders", 1, 1), ("2026-06-29", "returns", 1, 1),
+        ("2026-07-01", "orders", 2, 1), ("2026-07-01", "web_events", 1, 1)]
