@@ -226,7 +226,7 @@ def returns_by_reason_and_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:
     """Total net revenue converted to USD."""
-    return reports.total_revenue_usd(nightly_load(spark, folder).fact_sales)
+    return reports.total_revenue_usd(_stored(spark, folder, "fact_sales"))
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +243,7 @@ def premium_vs_standard_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows and net revenue per order currency, locally and in USD."""
-    return reports.revenue_by_currency(nightly_load(spark, folder).fact_sales)
+    return reports.revenue_by_currency(_stored(spark, folder, "fact_sales"))
 
 
 def orders_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,22 +275,22 @@ def return_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products with the most USD net revenue."""
-    return reports.top_products_by_revenue(nightly_load(spark, folder).fact_sales, k=20)
+    return reports.top_products_by_revenue(_stored(spark, folder, "fact_sales"), k=20)
 
 
 def order_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """First and last order date of the sales fact and the days they span."""
-    return reports.order_date_range(nightly_load(spark, folder).fact_sales)
+    return reports.order_date_range(_stored(spark, folder, "fact_sales"))
 
 
 def describe_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of the USD sales amounts."""
-    return reports.describe_amounts(nightly_load(spark, folder).fact_sales, "amount_usd")
+    return reports.describe_amounts(_stored(spark, folder, "fact_sales"), "amount_usd")
 
 
 def top_k_orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 earliest and the 10 latest sales rows by order date."""
-    return reports.top_k_orders_by_date(nightly_load(spark, folder).fact_sales, k=10)
+    return reports.top_k_orders_by_date(_stored(spark, folder, "fact_sales"), k=10)
 
 
 # -- customer features --------------------------------------------------------
@@ -525,7 +525,7 @@ def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFra
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
     """Sales rows and approximate USD amount quantiles per order currency."""
-    fact = nightly_load(spark, folder).fact_sales
+    fact = _stored(spark, folder, "fact_sales")
     return sketches.approx_quantiles(fact, ["currency"], "amount_usd", {"q50": 0.5, "q90": 0.9, "q99": 0.99})
 
 
@@ -572,7 +572,7 @@ def repeated_customer_records(spark: SparkSession, folder: str) -> DataFrame:
 def amount_stats_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Per order currency of the sales fact: sum, mean, count, min and max of the USD amount."""
 
-    fact = nightly_load(spark, folder).fact_sales
+    fact = _stored(spark, folder, "fact_sales")
     agg = profiling.group_aggregate(fact, ["currency"], {"amount_usd": "sum"})
     more = fact.groupBy("currency").agg(
         exact_mean_double("amount_usd").alias("amount_usd_mean"),

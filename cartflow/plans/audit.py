@@ -19,14 +19,12 @@ def first_line_of_each_order(orders: DataFrame) -> DataFrame:
 def find_duplicate_orders(orders: DataFrame) -> DataFrame:
     """Lines whose non-null order id occurs on two or more lines, with the count and 1-based position.
 
-    Positions are numbered without a per-id window, so an id repeated on a
-    large share of the lines is spread over many tasks.
+    Lines are counted and numbered without a per-id window, so an id repeated
+    on a large share of the lines is spread over many tasks.
     """
     ids = orders.where(F.col("order_id").isNotNull()).select("order_id", "line_no")
-    counts = ids.groupBy("order_id").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-    dup = ids.join(counts, "order_id", "inner")
-    numbered = row_number_within(dup, "order_id", "line_no", "position")
-    return numbered.select("order_id", "line_no", "occurrences", "position").orderBy("order_id", "line_no")
+    numbered = row_number_within(ids, "order_id", "line_no", "position", "occurrences")
+    return numbered.where(F.col("occurrences") > 1).select("order_id", "line_no", "occurrences", "position").orderBy("order_id", "line_no")
 
 
 def split_orders(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

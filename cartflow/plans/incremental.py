@@ -1,50 +1,39 @@
 """Incremental upserts of the customer dimension.
 
 Each batch of raw customer records is cleaned as for ``dim_customers`` (lines
-without an id are skipped) and stored in its own partition; the merged
-dimension keeps, per customer id, the record with the largest line number.
-The merge is an aggregation (``max_by``), so it is the same whatever the cut
-points between batches and whether a batch is applied once or twice.
+without an id are skipped) and merged into the stored dimension, which keeps
+one row per customer id: the record with the largest line number.  The merge
+is an aggregation (``max_by``), so it is the same whatever the cut points
+between batches and whether a batch is applied once or twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartflow.config import DEFAULT_CONFIG, ShopConfig
 from cartflow.plans import normalize, star, validate
-from cartflow.streaming.batch_store import BatchStore
-
-DIM_CUSTOMER_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("email_present", T.BooleanType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("is_premium", T.BooleanType()),
-        T.StructField("signup_date", T.StringType()),
-    ]
-)
-
-
-def merge_customer_batch(raw_customers: DataFrame, batch_id: int, store: BatchStore,
-                         cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Upsert one batch of customer records; returns the merged dimension as it now stands."""
+from cartflow.sinks.tables import TableStore
+
+TABLE = "current_customers"
+
+
+def merge_customer_batch(raw_customers: DataFrame, store: TableStore, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Upsert one batch of customer records into table ``current_customers`` of ``store`` and return the table.
+
+    The table is written anew with each batch, and readers see the old version
+    until the new one is complete.  Batches are applied one at a time.
+    """
     cleaned = normalize.normalize_customers(raw_customers, cfg)
-    rows = star.dim_customers(validate.kept(validate.tag_customers(cleaned, cfg)), cfg)
-    store.write("customer_records", rows, batch_id)
-    return current_customers(store)
+    records = star.dim_customers(validate.kept(validate.tag_customers(cleaned, cfg)), cfg)
+    if store.exists(TABLE):
+        records = store.read(TABLE).unionByName(records)
+    return store.write(TABLE, latest_records(records))
 
 
-def current_customers(store: BatchStore) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
     """One row per customer id: the values of its record with the largest line number."""
-    records = store.read("customer_records", DIM_CUSTOMER_SCHEMA)
-    others = [c for c in DIM_CUSTOMER_SCHEMA.fieldNames() if c != "customer_id"]
+    others = [c for c in star.DIM_CUSTOMER_COLUMNS if c != "customer_id"]
     latest = records.groupBy("customer_id").agg(F.max_by(F.struct(*others), "line_no").alias("r"))
-    return latest.select("customer_id", *[F.col("r")[c].alias(c) for c in others]).select(
-        "customer_id", "line_no", "name", "email_present", "city", "country", "is_premium", "signup_date"
-    )
+    return latest.select("customer_id", *[F.col("r")[c].alias(c) for c in others])

@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.config import DEFAULT_CONFIG, ShopConfig
 from cartflow.functions.numbers import exact_mean_double, exact_sum, exact_sum_double, money
+from cartflow.operators.ordering import exact_quantiles
 
 
-
-def _net_factor():
-    """1 minus the 10% discount, as an exact decimal factor."""
-    return F.lit(Decimal("0.9")).cast("decimal(2,1)")
+def _net_factor(cfg: ShopConfig) -> Column:
+    """1 minus the discount, as an exact decimal factor."""
+    return F.lit(Decimal(100 - cfg.discount_pct) / 100).cast("decimal(3,2)")
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def total_revenue(fact: DataFrame) -> DataFrame:
     return fact.groupBy().agg(money(exact_sum("net_revenue")).alias("total_revenue"))
 
 
-def total_revenue_usd(fact: DataFrame) -> DataFrame:
+def total_revenue_usd(fact: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Total net revenue in USD: amount_usd less the discount, summed exactly."""
-    net_usd = F.col("amount_usd") - F.col("amount_usd") * 10 / 100
+    net_usd = F.col("amount_usd") - F.col("amount_usd") * cfg.discount_pct / 100
     return fact.groupBy().agg(money(exact_sum(net_usd)).alias("total_revenue"))
 
 
@@ -73,7 +74,7 @@ def revenue_over_time(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_date").agg(money(exact_sum("net_revenue")).alias("revenue")).orderBy("order_date")
 
 
-def monthly_revenue_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def monthly_revenue_by_country(fact: DataFrame, dim_customers: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """USD net revenue per customer country and calendar month."""
     per = (
         fact.withColumn("month", F.trunc("order_date", "month"))
@@ -84,7 +85,7 @@ def monthly_revenue_by_country(fact: DataFrame, dim_customers: DataFrame) -> Dat
     joined = per.join(dim, per["customer_id"] == dim["_dim_customer"], "inner")
     return joined.groupBy("country", "month").agg(
         F.sum("_n").alias("orders"),
-        money(F.sum("_usd") * _net_factor()).alias("revenue_usd"),
+        money(F.sum("_usd") * _net_factor(cfg)).alias("revenue_usd"),
     )
 
 
@@ -105,11 +106,11 @@ def premium_vs_standard_revenue(fact: DataFrame, dim_customers: DataFrame) -> Da
     )
 
 
-def revenue_by_currency(fact: DataFrame) -> DataFrame:
+def revenue_by_currency(fact: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     return fact.groupBy("currency").agg(
         F.count(F.lit(1)).alias("orders"),
         money(exact_sum("net_revenue")).alias("net_revenue_local"),
-        money(exact_sum("amount_usd") * _net_factor()).alias("net_revenue_usd"),
+        money(exact_sum("amount_usd") * _net_factor(cfg)).alias("net_revenue_usd"),
     )
 
 
@@ -154,11 +155,11 @@ def return_reasons_by_category(kept_returns: DataFrame, sales_pairs: DataFrame)
     return joined.groupBy("category", "reason").agg(F.sum(F.col("_r") * F.col("_f")).alias("returns"))
 
 
-def top_products_by_revenue(fact: DataFrame, k: int = 20) -> DataFrame:
+def top_products_by_revenue(fact: DataFrame, k: int = 20, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     per = fact.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("is_returned").alias("returned"),
-        money(exact_sum("amount_usd") * _net_factor()).alias("revenue_usd"),
+        money(exact_sum("amount_usd") * _net_factor(cfg)).alias("revenue_usd"),
     )
     top = per.orderBy(F.desc("revenue_usd"), F.asc("product_id")).limit(k)
     w = Window.orderBy(F.desc("revenue_usd"), F.asc("product_id"))
@@ -187,14 +188,12 @@ def describe_amounts(fact: DataFrame, column: str = "amount_usd") -> DataFrame:
         exact_mean_double(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        F.percentile(c, F.lit(0.25)).alias("q25"),
-        F.percentile(c, F.lit(0.5)).alias("q50"),
-        F.percentile(c, F.lit(0.75)).alias("q75"),
         F.max(c).alias("max"),
     )
+    quartiles = exact_quantiles(fact, column, [0.25, 0.5, 0.75])
     return agg.select(
-        F.col("count").cast("bigint"), "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min", "q25", "q50", "q75", "max",
+        F.col("count").cast("bigint"), "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        *[F.lit(q).cast("double").alias(name) for name, q in zip(("q25", "q50", "q75"), quartiles)], "max",
     )
 
 

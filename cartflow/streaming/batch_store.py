@@ -29,8 +29,20 @@ class BatchStore:
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
+    def rewrite(self, table: str, df: DataFrame) -> None:
+        """Replace every batch that ``df`` (with ``batch_id``) has rows of; others stay.
+
+        ``df`` may come from the table itself: old files go when all new ones are complete.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.path(table))
+
     def read(self, table: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
-        """All rows of ``table`` (or those of batches before ``before_batch``), without ``batch_id``.
+        """All rows of ``table`` (or those of batches before ``before_batch``), without ``batch_id``."""
+        return self.read_batches(table, schema, before_batch).drop("batch_id")
+
+    def read_batches(self, table: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
+        """The rows that ``read`` gives, with the ``batch_id`` of each.
 
         A table nothing has been written to yet reads as empty; any other
         trouble with reading it is raised.
@@ -44,4 +56,4 @@ class BatchStore:
             df = self.spark.createDataFrame([], full)
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
-        return df.drop("batch_id")
+        return df

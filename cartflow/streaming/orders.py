@@ -8,8 +8,8 @@ the batch's order ids are remembered, and net revenue per order date is
 summed per batch.  All four outputs are written to the batch's own partition
 (``BatchStore``), so a replayed batch changes nothing.
 
-The returned flag is not stored: it is computed when the sales are read, so
-a return that arrives later marks its stored order without rewriting it.
+Sales are stored with the returned flag as known at the time.  When more
+returns arrive, ``mark_returned`` rewrites only the batches whose orders they name.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ SALES_SCHEMA = T.StructType(
         T.StructField("order_date", T.DateType()),
         T.StructField("price_tier", T.StringType()),
         T.StructField("net_revenue", T.DoubleType()),
+        T.StructField("is_returned", T.BooleanType()),
     ]
 )
 SEEN_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())])
@@ -77,7 +78,7 @@ def process_order_batch(raw_lines: DataFrame, batch_id: int, dims: OrderDimensio
     tagged = validate.tag_orders(lines, dims.customers, dims.kept_products, dims.rates, dims.cfg, seen_ids=seen)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pairs = star.sales_pairs(validate.kept(tagged), dims.dim_products, None, dims.cfg)
+        pairs = star.sales_pairs(validate.kept(tagged), dims.dim_products, dims.returns, dims.cfg)
         sales = pairs.select(*SALES_SCHEMA.fieldNames())
         store.write("sales", sales, batch_id)
         store.write("quarantine", validate.rejected(tagged).select(*QUARANTINE_SCHEMA.fieldNames()), batch_id)
@@ -88,12 +89,25 @@ def process_order_batch(raw_lines: DataFrame, batch_id: int, dims: OrderDimensio
         tagged.unpersist()
 
 
-def stored_sales(store: BatchStore, returns: DataFrame) -> DataFrame:
-    """The stored sales rows with ``is_returned`` from the returns known now."""
-    sales = store.read("sales", SALES_SCHEMA)
-    ret = star.returned_order_ids(returns)
-    joined = sales.join(ret, sales["order_id"] == ret["_returned_order"], "left")
-    return joined.select(*SALES_SCHEMA.fieldNames(), F.col("_returned_order").isNotNull().alias("is_returned"))
+def mark_returned(store: BatchStore, returns: DataFrame) -> None:
+    """Set ``is_returned`` of the stored sales whose orders ``returns`` (order_id) names.
+
+    Only the numbers of the batches with such orders come to the driver.
+    """
+    sales = store.read_batches("sales", SALES_SCHEMA)
+    returned = star.returned_order_ids(returns)
+    named = F.col("order_id") == F.col("_returned_order")
+    late = sales.where(~F.col("is_returned")).join(returned, named, "left_semi").select("batch_id").distinct()
+    batches = [row["batch_id"] for row in late.collect()]
+    if batches:
+        marked = sales.where(F.col("batch_id").isin(batches)).join(returned, named, "left")
+        marked = marked.withColumn("is_returned", F.col("is_returned") | F.col("_returned_order").isNotNull())
+        store.rewrite("sales", marked.drop("_returned_order"))
+
+
+def stored_sales(store: BatchStore) -> DataFrame:
+    """The stored sales fact."""
+    return store.read("sales", SALES_SCHEMA)
 
 
 def stored_quarantine(store: BatchStore) -> DataFrame:
@@ -142,4 +156,4 @@ def merge_order_batch(raw_lines: DataFrame, batch_id: int, dims: OrderDimensions
     applying the same batch again changes nothing.
     """
     process_order_batch(raw_lines, batch_id, dims, store)
-    return stored_sales(store, dims.returns)
+    return stored_sales(store)

@@ -116,12 +116,25 @@ def test_row_number_within_groups_spanning_partitions(spark):
     # Made-up rows: one group holds most rows, so it spans several range partitions.
     rows = [("big", i) for i in range(0, 4000, 2)] + [(f"g{i % 7}", i) for i in range(1, 700, 2)]
     df = spark.createDataFrame(rows, "grp string, pos bigint")
-    got = row_number_within(df, "grp", "pos", "rn", partitions=6).collect()
+    got = row_number_within(df, "grp", "pos", "rn", "size", partitions=6).collect()
     expect = {}
     for g, p in sorted(rows):
         expect.setdefault(g, []).append(p)
     want = {(g, p): i + 1 for g, ps in expect.items() for i, p in enumerate(sorted(ps))}
     assert {(r["grp"], r["pos"]): r["rn"] for r in got} == want
+    assert all(r["size"] == len(expect[r["grp"]]) for r in got)
+
+
+def test_exact_quantiles_count_repeats(spark):
+    from cartflow.operators.ordering import exact_quantiles
+
+    def of(values, shares):
+        return exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), "x", shares)
+
+    assert of([4.0, 1.0, None, 2.0, 2.0], [0.0, 0.25, 0.5, 0.75, 1.0]) == [1.0, 1.75, 2.0, 2.5, 4.0]
+    assert of([7.0], [0.25, 0.5]) == [7.0, 7.0]
+    assert of([None], [0.5]) == [None]
+    assert of([3.0] * 500 + [float(i) for i in range(500, 1000)], [0.5]) == [251.5]
 
 
 def test_running_the_load_twice_changes_nothing(spark, odd):
