@@ -266,6 +266,74 @@ def test_licences(spark, odd_documents):
     assert licences.with_licences(odd_documents).count() == len(ODD)
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+GNU = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version."""
+# The official wording of each licence or of its notice.
+NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """3. Neither the name of the University nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission.""",
+    "BSD-4-Clause": BSD + """3. All advertising materials mentioning features or use of this software must display the following
+   acknowledgement: This product includes software developed by the organization.
+4. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "GPL-2.0-or-later": GNU.format(";", ";", 2),
+    "GPL-3.0-or-later": GNU.format(":", ",", 3),
+    "LGPL-2.1-or-later": GNU.format(";", ";", 2.1).replace("General", "Lesser General"),
+    "AGPL-3.0-or-later": GNU.format(":", ",", 3).replace("General", "Affero General"),
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+}
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
+@pytest.mark.parametrize("name", NOTICES)
+def test_official_notices_are_recognised_in_text_and_comments(name, mark):
+    lines = ["Copyright (c) 2020 The Authors", "", *NOTICES[name].split("\n"), "", "Other words follow"]
+    text = "\n".join((mark + line).rstrip() for line in lines)
+    assert licences.licences_of(licences.sentence_ids(text)) == [name]
+
+
+def test_every_licence_is_recognised_by_its_identifier():
+    for name in {name for name, _ in licences.RULES}:
+        if name != "BSD-4-Clause":  # known by its text alone
+            assert licences.licences_of(licences.sentence_ids(f"// SPDX-License-Identifier: {name}\nint x;")) == [name]
+
+
+def test_licences_named_in_a_sentence():
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "It is not licensed under the MIT License.": [],
+    }
+    assert {text: licences.licences_of(licences.sentence_ids(text)) for text in expected} == expected
+
+
 def test_fingerprints_against_the_next_document(spark, odd_documents, no_documents):
     unique = [r for r in ODD if r[2]]
     found = spot_signatures.compare_with_next(spark.createDataFrame(unique, SCHEMA)).orderBy(F.desc("doc_id")).collect()
