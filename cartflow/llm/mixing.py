@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.llm.storage import stored
+from cartflow.llm.storage import ROW_ID, stored, with_row_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
@@ -102,15 +102,17 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), seed
 
     ``copies`` is how often the mix takes the document, 0 to 3.  The same
     rows and seed give the same result.  Null and empty texts have size 0.
-    Repeated rows are mixed as documents of their own.
+    Repeated rows are mixed as documents of their own.  If ``documents`` has
+    the column ``ROW_ID``, the result has it as well.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    row_id = [ROW_ID] if ROW_ID in documents.columns else []
+    sizes = stored(documents.select(*row_id, "doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = stored(source_targets(sizes, weights))
     times = F.least(F.lit(float(MOST_REPEATS)), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     units = (
         sizes.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", F.col("documents").alias("rivals"), times.alias("times"))
+        .select(*row_id, "doc_id", "d.source", "size", "source_size", "target", F.col("documents").alias("rivals"), times.alias("times"))
         .withColumn("copies", F.floor("times"))
         .withColumn("chance", F.col("times") - F.col("copies"))
         .drop("times")
@@ -119,7 +121,10 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), seed
     decided, level = [], 0
     while True:
         blocks = F.ceil(F.col("rivals") / ROWS_PER_BLOCK)
-        block = F.pmod(F.xxhash64("doc_id", F.lit(seed + level)), blocks)
+        deal = F.xxhash64("doc_id", F.lit(seed + level))
+        if row_id:  # rows without a doc_id would all meet in one block
+            deal = F.when(F.col("doc_id").isNull(), F.xxhash64(ROW_ID, F.lit(seed + level))).otherwise(deal)
+        block = F.pmod(deal, blocks)
         dealt = units.withColumn("block", block).withColumn("rivals", 2 * blocks)
         units = stored(dealt.groupBy("source", "block").applyInPandas(_decide_block(seed, level), dealt.schema).drop("block"))
         decided.append(units.where("chance IN (0, 1)"))
@@ -131,7 +136,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), seed
     for more in decided[1:]:
         result = result.unionByName(more)
     copies = (F.col("copies") + F.col("chance")).cast("int").alias("copies")
-    return result.select("doc_id", "source", "size", "source_size", "target", copies)
+    return result.select(*row_id, "doc_id", "source", "size", "source_size", "target", copies)
 
 
 def _decide_block(seed: int, level: int):
@@ -147,8 +152,9 @@ def _decide_block(seed: int, level: int):
     return of
 
 
-def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """``documents`` with each row as often as ``mix`` (doc_id, copies) takes its doc_id."""
-    taken = mix.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = documents.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with each row as often as the mix takes it, also where doc_ids repeat or are null."""
+    rows = with_row_ids(documents)
+    taken = mix_sources(rows).where("copies > 0").select(ROW_ID, F.col("copies").alias("_copies"))
+    repeated = rows.join(taken, ROW_ID).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(*documents.columns)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROW_ID = "_row_id"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +30,16 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for each row in the column ``ROW_ID``.
+
+    The rows are written first, so that every later step sees the same numbers.
+    """
+    folder = new_folder(df.sparkSession, "rows")
+    df.withColumn(ROW_ID, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return the written rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.llm import mixing, personal_data, quality, sentencepiece_fst, simhash
-from cartflow.llm.storage import new_folder, read_table
+from cartflow.llm.storage import ROW_ID, new_folder, read_table, with_row_ids
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +25,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    """Keep one row of each group of near copies: one with the smallest doc_id, or without any if all are null."""
+    rows = with_row_ids(docs)
+    numbered = rows.select(F.col(ROW_ID).alias("doc_id"), "text")
+    groups = simhash.near_duplicate_groups(numbered, shingle_words=3, max_distance=3)
+    members = rows.select(ROW_ID, "doc_id").join(groups.select(F.col("doc_id").alias(ROW_ID), "component_id"), ROW_ID)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_ID))[ROW_ID]
+    return rows.join(members.groupBy("component_id").agg(first.alias(ROW_ID)), ROW_ID).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources meet their target weights."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    return mixing.mixed_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

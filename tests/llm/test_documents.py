@@ -19,6 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartflow.llm import (
     boosting, codes, language, licences, mixing, personal_data, quality, sentencepiece_fst, simhash, spot_signatures,
     token_files,
@@ -144,6 +145,27 @@ def test_mix_meets_targets(spark, odd_documents, no_documents):
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark, no_documents):
+    texts = [(i, f"text {i} " + " ".join(f"w{i * k}" for k in range(1, 60))) for i in range(1, 5)]
+    twice = [texts[0], texts[0], (9, texts[0][1]), texts[1], texts[1], (None, texts[1][1]), texts[2]]
+    nameless = [(None, texts[3][1]), (None, texts[3][1])]
+    documents = spark.createDataFrame([(*r, None, "a", *[None] * 4) for r in twice + nameless], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([*texts[:3], (0, texts[3][1])])
+    assert corpus_pipeline.keep_one_of_each_group(spark, no_documents, "").count() == 0
+
+
+def test_mixed_sources_meet_targets_with_repeated_and_missing_doc_ids(spark, no_documents):
+    ids = {"a": lambda i: i % 40, "b": lambda i: None, "c": lambda i: 1000 + i}
+    documents = spark.createDataFrame([(f(i), "w " * 10, None, s, *[None] * 4) for s, f in ids.items() for i in range(400)], SCHEMA)
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents, "")
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # 1,200 rows of one length by 5, 2 and 1.
+    assert taken == pytest.approx({"a": 750, "b": 300, "c": 150}, abs=1)
+    assert corpus_pipeline.mix_to_target_weights(spark, no_documents, "").count() == 0
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500))
 @settings(max_examples=40, deadline=None)
 def test_codes_give_back_every_number(numbers):
