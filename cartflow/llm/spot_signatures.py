@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures, and their likeness.
 
 A signature is a very common word (an anchor) with the next three words that
-are not common.  Running text is full of anchors, while menus and lists have
-few, so the set of signatures stands for the content.  A fingerprint is that set
+are not common.  Running text is full of anchors.  Menus and lists have few, so there
+words far from any anchor serve as anchors too, and every part of a text has
+signatures that do not depend on its other parts.  A fingerprint is that set
 in hexadecimal digits: eight for each signature, in order.  Likeness is the
 Jaccard similarity of two sets.  Sets whose lengths differ too much cannot be
 alike, so they are not compared.
@@ -29,6 +30,8 @@ ANCHORS = frozenset(
     "el los las y del se por con para su al lo como".split()
 )
 CHAIN = 3
+# A word with no anchor among so many words before and after it is an anchor itself.
+FAR = 5
 WORDS = re.compile(r"\w+")
 DIGITS = 8
 
@@ -36,17 +39,23 @@ DIGITS = 8
 def signatures(text: str | None) -> np.ndarray:
     """Sorted different signatures of a whole text, as unsigned 32-bit hashes.
 
-    In a text whose anchors have no word after them every word is an anchor;
-    null, empty and wordless texts have no signature.
+    Words more than ``FAR`` words away from the next common word on either
+    side are anchors as well.  In a text whose anchors have no word after
+    them every word is an anchor; null, empty and wordless texts have no
+    signature.
     """
     words = WORDS.findall((text or "").lower())
     content: list[str] = []
     spots: list[tuple[str, int]] = []
+    start = 0  # where in ``content`` the words begin that are far from the last anchor
     for word in words:
         if word in ANCHORS:
+            spots += [(content[i], i + 1) for i in range(start, len(content) - FAR)]
             spots.append((word, len(content)))
+            start = len(content) + FAR
         else:
             content.append(word)
+    spots += [(content[i], i + 1) for i in range(start, len(content))]
     spots = [s for s in spots if s[1] < len(content)]
     if not spots:
         content, spots = words + [""], [(word, i + 1) for i, word in enumerate(words)]

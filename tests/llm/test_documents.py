@@ -370,6 +370,17 @@ def test_fingerprints_against_the_next_document(spark, odd_documents, no_documen
     assert spot_signatures.compare_with_next(no_documents).count() == 0
 
 
+def test_a_list_with_one_common_word_has_signatures_everywhere():
+    words = [f"item{i}" for i in range(120)]
+    menu = words[:90] + ["the"] + words[90:]
+    own = spot_signatures.signatures(" ".join(menu))
+    assert len(own) > 100
+    other_half = spot_signatures.signatures(" ".join(menu[:60] + [f"other{i}" for i in range(60)]))
+    assert spot_signatures.likeness(own, other_half) == pytest.approx(1 / 3, abs=0.05)
+    changed = spot_signatures.signatures(" ".join(["new"] + menu[1:]))
+    assert 0.9 < spot_signatures.likeness(own, changed) < 1
+
+
 def test_similar_fingerprints_match_comparing_all_pairs(spark):
     draw = np.random.default_rng(2)
     sets = []
