@@ -28,7 +28,7 @@ from cartflow.plans.normalize import (
 )
 from cartflow.sinks import exports
 from cartflow.sinks.tables import TableStore
-from cartflow.sources.tables import ShopSources, read_source
+from cartflow.sources.tables import ShopSources, input_version, read_source
 
 
 def nightly_load(spark: SparkSession, folder: str) -> NightlyLoad:
@@ -36,6 +36,11 @@ def nightly_load(spark: SparkSession, folder: str) -> NightlyLoad:
     return NightlyLoad.from_folder(spark, folder, as_of=REPORT_AS_OF)
 
 
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    """The store of output tables, for tables made from the present files of ``folder`` by the present rules."""
+    return TableStore(spark, made_from=input_version(spark, folder, nightly_load(spark, folder).cfg))
+
+
 # -- normalisation and validation -------------------------------------------
 
 def normalize_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +87,7 @@ def orders_kept_and_rejected(spark: SparkSession, folder: str) -> DataFrame:
     stored as two tables, ``orders_kept`` and ``orders_quarantine``."""
     t = nightly_load(spark, folder).orders_tagged
     kept_lines, quarantine = audit.split_orders(t)
-    store = TableStore(spark, made_from=folder)
+    store = _store(spark, folder)
     store.write("orders_kept", kept_lines)
     store.write("orders_quarantine", quarantine)
     return t.select(
@@ -156,27 +161,27 @@ def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the product dimension; returns the stored table."""
-    return TableStore(spark, made_from=folder).write("dim_products", nightly_load(spark, folder).dim_products)
+    return _store(spark, folder).write("dim_products", nightly_load(spark, folder).dim_products)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the customer dimension; returns the stored table."""
-    return TableStore(spark, made_from=folder).write("dim_customers", nightly_load(spark, folder).dim_customers)
+    return _store(spark, folder).write("dim_customers", nightly_load(spark, folder).dim_customers)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the sales fact; returns the stored table."""
-    return TableStore(spark, made_from=folder).write("fact_sales", nightly_load(spark, folder).fact_sales)
+    return _store(spark, folder).write("fact_sales", nightly_load(spark, folder).fact_sales)
 
 
 def feature_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Builds and stores the per-customer features; returns the stored table."""
-    return TableStore(spark, made_from=folder).write("feature_customers", nightly_load(spark, folder).feature_customers)
+    return _store(spark, folder).write("feature_customers", nightly_load(spark, folder).feature_customers)
 
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table if an earlier job made it from ``folder``; else it is built and stored first."""
-    store = TableStore(spark, made_from=folder)
+    """The stored table if an earlier job made it from the files now in ``folder``; else it is built and stored first."""
+    store = _store(spark, folder)
     return store.read(name) if store.is_current(name) else store.write(name, getattr(nightly_load(spark, folder), name))
 
 
@@ -461,20 +466,20 @@ def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly load: stores the four tables, appends this run's reject log, reports rows written."""
 
-    store = TableStore(spark, made_from=folder)
+    store = _store(spark, folder)
     return pipeline.run_load(nightly_load(spark, folder), store, f"{store.root}/reject_log")
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
     """Stores the four output tables and reports the rows read back from each."""
-    return pipeline.load_star_schema(nightly_load(spark, folder), TableStore(spark, made_from=folder))
+    return pipeline.load_star_schema(nightly_load(spark, folder), _store(spark, folder))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the product dimension as CSV (header, no index) and returns it as read back."""
 
-    store = TableStore(spark, made_from=folder)
+    store = _store(spark, folder)
     dim = nightly_load(spark, folder).dim_products.drop("line_no")
     path = f"{store.root}/exports/dim_products_csv"
     exports.write_csv(dim, path)
@@ -484,7 +489,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 def sql_over_tables(spark: SparkSession, folder: str, sql: str = SAMPLE_SQL) -> DataFrame:
     """Runs ``sql`` over the stored output tables, visible by their names; stores them first if ``folder`` has none."""
 
-    store = TableStore(spark, made_from=folder)
+    store = _store(spark, folder)
     if not all(store.is_current(name) for name in pipeline.STAR_TABLES):
         pipeline.store_star_schema(nightly_load(spark, folder), store)
     return pipeline.run_sql(spark, store, sql)
@@ -493,7 +498,7 @@ def sql_over_tables(spark: SparkSession, folder: str, sql: str = SAMPLE_SQL) ->
 def export_to_database(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Replaces the four output tables in the JDBC database at ``url`` and reports the rows read back."""
 
-    stored = pipeline.store_star_schema(nightly_load(spark, folder), TableStore(spark, made_from=folder))
+    stored = pipeline.store_star_schema(nightly_load(spark, folder), _store(spark, folder))
     exports.write_jdbc(stored, url, properties)
     return exports.read_jdbc_counts(spark, list(pipeline.STAR_TABLES), url, properties)
 

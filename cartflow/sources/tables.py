@@ -6,9 +6,15 @@ here.  Column selection and filters applied later are pushed into the scan.
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+from collections.abc import Mapping, Set
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartflow.config import ShopConfig
+
 S = T.StringType()
 
 ORDERS_SCHEMA = T.StructType(
@@ -96,6 +102,25 @@ def read_source(spark: SparkSession, folder: str, source: str, min_partitions: i
     return df
 
 
+def input_version(spark: SparkSession, folder: str, cfg: ShopConfig) -> str:
+    """``folder`` and a digest that changes with its source files (path, size, modification time) and with ``cfg``.
+
+    Files are listed, not read.
+    """
+    names = ",".join(name for name, _ in SOURCE_FILES.values())
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/{{{names}}}.parquet")
+    files = sorted(tuple(r) for r in listed.selectExpr("path", "length", "unix_micros(modificationTime)").collect())
+    rules = [(f.name, _in_order(getattr(cfg, f.name))) for f in dataclasses.fields(cfg)]
+    return f"{folder} {hashlib.sha256(repr((files, rules)).encode()).hexdigest()}"
+
+
+def _in_order(value: object) -> object:
+    """``value`` with its sets sorted, so that equal values are written alike in every process."""
+    if isinstance(value, Mapping):
+        return [(key, _in_order(x)) for key, x in value.items()]
+    return sorted(value) if isinstance(value, Set) else value
+
+
 class ShopSources:
     """The six raw inputs of one load, as lazy DataFrames.
 

@@ -1,13 +1,19 @@
 """Readers and stores with damaged, rearranged and missing inputs made up for these tests."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cartflow import jobs
+from cartflow.config import DEFAULT_CONFIG
 from cartflow.plans.audit import reject_history
 from cartflow.sinks.exports import append_reject_log
 from cartflow.sinks.tables import TableStore
 from cartflow.sources.files import read_customers_json, read_orders_csv
+from cartflow.sources.tables import SOURCE_FILES, input_version
 from cartflow.streaming.batch_store import BatchStore
 
 
@@ -32,6 +38,27 @@ def test_a_version_that_is_being_read_survives_the_next_write(spark, tmp_path):
     assert store.is_current("t") and not TableStore(spark, "versions_test", str(tmp_path), made_from="y").is_current("t")
 
 
+def test_reports_see_files_that_changed_since_the_last_one(spark, sf0001, tmp_path):
+    folder = tmp_path / "shop"
+    folder.mkdir()
+    for name, _ in SOURCE_FILES.values():
+        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+    before = jobs.revenue_by_currency(spark, str(folder)).collect()
+    stored = TableStore(spark).read("fact_sales").inputFiles()
+    assert jobs.revenue_by_currency(spark, str(folder)).collect() == before
+    assert TableStore(spark).read("fact_sales").inputFiles() == stored
+    orders = pq.read_table(folder / "shop_orders.parquet")
+    pq.write_table(orders.slice(0, len(orders) // 2), folder / "shop_orders.parquet")
+    after = jobs.revenue_by_currency(spark, str(folder)).collect()
+    assert after != before
+    assert TableStore(spark).read("fact_sales").count() == jobs.fact_sales(spark, str(folder)).count()
+
+
+def test_the_rules_are_part_of_the_input(spark, sf0001):
+    version = input_version(spark, sf0001, DEFAULT_CONFIG)
+    assert version == input_version(spark, sf0001, DEFAULT_CONFIG) != input_version(spark, sf0001, DEFAULT_CONFIG.with_as_of("2020-01-01"))
+
+
 def test_an_empty_rerun_replaces_its_batch(spark, tmp_path):
     store, rows = BatchStore(spark, str(tmp_path)), spark.range(3)
     assert store.read("t", rows.schema).count() == 0
