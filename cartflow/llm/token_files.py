@@ -43,10 +43,12 @@ CHARACTERS_AT_ONCE = 8_000_000
 class WordIds:
     """Ids of texts, put together from the ids of their words.
 
-    For a tokenizer that ignores case, drops white space and never joins a
-    letter with a following stop or comma, a text can be cut at all these
-    places, and its ids are those of its words in turn.  Arrow finds the
-    different words of a batch; new ones are encoded together, each once.
+    For a tokenizer that drops white space and never joins a letter with a
+    following stop or comma, a text can be cut at all these places, and its
+    ids are those of its words in turn.  Words stay as they are written: case
+    decides about special tokens and about letters with combining marks.
+    Arrow finds the different words of a batch; new ones are encoded
+    together, each once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -55,7 +57,7 @@ class WordIds:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and where each text ends among them; null has none."""
-        cut = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"([a-z])([.,])|\n", r"\1 \2")
+        cut = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,])|\n", r"\1 \2")
         split = pc.split_pattern(cut, " ")
         words = split.flatten().dictionary_encode()
         ids = self._of_words(words.dictionary.to_pylist())

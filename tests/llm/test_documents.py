@@ -191,6 +191,7 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, odd_documents, no_docu
 
 
 PARTS = ["the", " ", "  ", "    ", "ing", "\n", "tion", "s", ".", ",", "é", "漢", "𝒳", "▁", "<s>", "1", "-", "A", "'s", "\t", "Σ"]
+PARTS += ["<|ENDOFTEXT|>", "<|endoftext|>", "T\u0308", "H\u0331", "J\u030c", "\u0308"]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
@@ -202,6 +203,12 @@ def test_texts_are_cut_and_encoded_as_the_tokenizer_libraries_do(text):
     assert words.of(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "T\u0308", "H\u0331 a", "J\u030c."])
+def test_case_is_left_to_the_tokenizer(text):
+    _, _, words, tokenizer = _encoders()
+    assert words.of(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _encoders(made=[]):
     if not made:
         model = tokenizer_file("piece_bpe_32k.model").read_bytes()
