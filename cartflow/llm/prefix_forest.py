@@ -38,6 +38,7 @@ class PrefixForest:
     def __init__(self, vectors: np.ndarray, longest: float, trees: int, seed: int = 1):
         self.vectors, self.longest, self.trees = vectors, longest, trees
         self.planes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, trees * BITS))
+        self.lengths = np.sort(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) / longest)
         strings = self.hash(vectors)
         self.order = np.argsort(strings, axis=0, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=0)
@@ -53,6 +54,7 @@ class PrefixForest:
     def nearest(self, query: np.ndarray, strings: np.ndarray, count: int, missed: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and exact distances of all candidates, once ``count`` near ones are missed with a chance below ``missed``."""
         far = np.full(len(self.vectors), np.inf)
+        length = math.sqrt(query @ query) / self.longest
         depth = self._longest_match(strings)
         while True:
             low = strings >> np.uint64(BITS - depth) << np.uint64(BITS - depth)
@@ -70,12 +72,24 @@ class PrefixForest:
                 break
             if len(found) >= count:
                 worst = np.partition(far[found], count - 1)[count - 1]
-                same_side = 1 - 2 * math.asin(min(1.0, worst / (2 * self.longest))) / math.pi
+                same_side = 1 - self._widest_angle(length, worst / self.longest) / math.pi
                 if (1 - same_side**depth) ** self.trees <= missed:
                     break
             depth -= 1
         return found, far[found]
 
+    def _widest_angle(self, length: float, distance: float) -> float:
+        """Largest angle between a lifted query and any lifted vector within ``distance``, all scaled.
+
+        Such vectors are at most ``distance`` shorter or longer than the query.
+        The shortest and the longest of them differ most in the added coordinate.
+        """
+        first = min(int(np.searchsorted(self.lengths, length - distance)), len(self.lengths) - 1)
+        last = max(int(np.searchsorted(self.lengths, length + distance, "right")) - 1, 0)
+        own, *ends = (math.sqrt(max(0.0, 1 - x * x)) for x in (length, self.lengths[first], self.lengths[last]))
+        apart = math.hypot(distance, max(abs(own - x) for x in ends))
+        return 2 * math.asin(min(1.0, apart / 2))
+
     def _longest_match(self, strings: np.ndarray) -> int:
         longest = 0
         for t in range(self.trees):

@@ -28,6 +28,27 @@ def test_recall_ties_and_odd_vectors(spark):
     assert hits / total >= 0.9
 
 
+def test_shorter_neighbours_are_found_among_others_as_long_as_the_query():
+    draw = np.random.default_rng(3)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+    queries = unit(draw.normal(size=(40, 24)))
+    # Of each query, ten neighbours in its direction at 0.86 of its length, and forty a little farther that are as long.
+    shorter = np.repeat(queries, 10, axis=0) * 0.86
+    aside = draw.normal(size=(1600, 24))
+    along = np.repeat(queries, 40, axis=0)
+    aside = unit(aside - (aside * along).sum(axis=1)[:, None] * along)
+    matrix = np.vstack([shorter, unit(along + 0.16 * aside)])
+    forest = prefix_forest.PrefixForest(matrix, 1.0 + 1e-9, trees=96)
+    found = 0
+    for i, (query, strings) in enumerate(zip(queries, forest.hash(queries))):
+        rows, far = forest.nearest(query, strings, 10, 0.05)
+        found += len(set(rows[np.argsort(far, kind="stable")[:10]]) & set(range(10 * i, 10 * i + 10)))
+    assert found / 400 >= 0.95
+
+
 def test_without_vectors(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert prefix_forest.nearest_vectors(nothing, nothing).count() == 0
