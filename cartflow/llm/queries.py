@@ -19,10 +19,12 @@ from cartflow.llm import (
     personal_data,
     prefix_forest,
     quality,
+    repeated_lines,
     sentencepiece_fst,
     simhash,
     spot_signatures,
     token_files,
+    word_runs,
 )
 from cartflow.llm.storage import new_folder, read_table
 
@@ -104,3 +106,35 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and how alike it is to an edited text of it and to the next document."""
     return spot_signatures.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that go because other documents have them: doc_id, n_lines, n_dropped, kept_sha256."""
+    kept = repeated_lines.without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_run_digests(documents: DataFrame) -> DataFrame:
+    """Repeated stretches of words in ``documents`` (doc_id, text): their number, the one with most periods, and digests.
+
+    The digests cover every run as a ``start,length,period`` line, and the text with one period of each run.
+    """
+    found = word_runs.with_word_runs(documents.select("doc_id", "text"))
+
+    def more_periods_first(a: Column, b: Column) -> Column:
+        longer = b["length"] * a["period"] - a["length"] * b["period"]
+        order = F.when(longer != 0, longer).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(order).cast("int")
+
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    found = found.withColumn("best", F.get(F.array_sort("runs", more_periods_first), F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
