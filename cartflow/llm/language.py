@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.llm.storage import hash63, hash_limit
+
 UNDETERMINED = "und"
 LONGEST_GROUP = 4
 WORDS = re.compile(r"[^\W\d_]+")
@@ -63,7 +65,8 @@ class _Remembered(dict):
 
 def predict(text: str | None, model: LanguageModel, remembered: dict[str, bytes]) -> tuple[str, float]:
     """Language and its probability; ``und`` and 0 for null, for a text without letters, or without any language."""
-    words = [w for w in WORDS.findall((text or "").lower()) if not w.isnumeric()]
+    # Signs such as ½ are numbers only; others, such as 二, are letters as well.
+    words = [w for w in WORDS.findall((text or "").lower()) if not w.isnumeric() or any(map(str.isalpha, w))]
     if not words or not model.languages:
         return UNDETERMINED, 0.0
     if max(map(len, words)) > LONGEST_WORD:
@@ -77,8 +80,9 @@ def predict(text: str | None, model: LanguageModel, remembered: dict[str, bytes]
 def learn_languages(documents: DataFrame, documents_per_language: int = 2000, entries_per_table: int = 10_000) -> LanguageModel:
     """Learn from ``documents`` (doc_id, text, lang), leaving out rows with a null text or language.
 
-    At most about ``documents_per_language`` documents of each language are
-    read, chosen by a hash of their id and taken whole.  The model keeps the
+    About ``documents_per_language`` documents of each language are read, or all
+    if there are fewer: those whose ids have the smallest hashes, taken whole.
+    Languages whose documents have no letters are left out.  The model keeps the
     ``entries_per_table`` commonest words, and letter groups of each length,
     of each language, so its size does not grow with the data.
     """
@@ -87,9 +91,8 @@ def learn_languages(documents: DataFrame, documents_per_language: int = 2000, en
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], [{} for _ in range(LONGEST_GROUP + 1)])
-    parts = 1 << 20
-    shares = F.create_map(*[F.lit(x) for k in languages for x in (k, int(parts * documents_per_language / counts[k]))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < shares[F.col("lang")])
+    limits = F.create_map(*[F.lit(x) for k in languages for x in (k, hash_limit(documents_per_language, counts[k]))])
+    sample = labelled.where(hash63("doc_id") <= limits[F.col("lang")].cast("long"))
     split = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w).between(1, LONGEST_WORD))
     words = sample.select("lang", F.explode(split).alias("entry")).groupBy("lang", "entry").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit("<"), "entry", F.lit(">"))
@@ -105,17 +108,19 @@ def learn_languages(documents: DataFrame, documents_per_language: int = 2000, en
         .withColumn("place", F.row_number().over(by_table.orderBy(F.desc("n"), "entry")))
         .where(F.col("place") <= entries_per_table)
     )
-    return _model(languages, commonest.select("lang", "size", "entry", "n", "total").toPandas())
+    return _model(commonest.select("lang", "size", "entry", "n", "total").toPandas())
 
 
-def _model(languages: list[str], entries: pd.DataFrame) -> LanguageModel:
-    """An entry that a language lacks counts there as half an occurrence."""
+def _model(entries: pd.DataFrame) -> LanguageModel:
+    """Languages are those with entries.  An entry that a language lacks counts there as half an occurrence."""
+    languages = sorted(entries.lang.unique())
     totals = entries.groupby(["size", "lang"]).total.first()
     tables: list[dict[str, np.ndarray]] = []
     for size in range(LONGEST_GROUP + 1):
         own = entries[entries["size"] == size]
         counts = own.pivot(index="entry", columns="lang", values="n").reindex(columns=languages).fillna(0.5)
-        total = np.array([totals.get((size, k), 1.0) for k in languages])
+        # A language without any group of this length must not gain by it, so it gets the largest total.
+        total = np.array([totals.get((size, k), own.total.max()) for k in languages], dtype=float)
         tables.append(dict(zip(counts.index, np.log(counts.to_numpy() / total).astype(np.float32))))
     return LanguageModel(languages, tables)
 

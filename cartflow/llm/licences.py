@@ -83,6 +83,27 @@ for extra in [("Nc", "Sa"), ("Nc", "Nd"), ("Nc",), ("Sa",), ("Nd",), ()]:
         words = " ".join(["(?:cc|creative commons)(?: cc)? (?:by|attribution)", *(TERMS[x] for x in extra)])
         NAMES[identifier] = rf"{words}(?: {LICENCE})?(?: version| v)? ?v?{version[0]}\.0(?: (?:international|unported))?(?: public)?(?: {LICENCE})?"
         RULES.append(("-".join(["CC-BY", *(x.upper() for x in extra), version]), [identifier]))
+# Other licences by their SPDX identifier, with their names; sentences of their texts follow below.
+OTHERS = {
+    "CC0-1.0": rf"(?:cc0|creative commons(?: cc)? zero)(?: {LICENCE})?(?: version| v)? ?v?1\.0(?: universal)?",
+    "EPL-2.0": rf"(?:eclipse public {LICENCE}|epl)(?: version| v)? ?v?2\.0",
+    "EPL-1.0": rf"(?:eclipse public {LICENCE}|epl)(?: version| v)? ?v?1\.0",
+    "EUPL-1.2": rf"(?:european union public {LICENCE}|eupl)(?: eupl)?(?: version| v)? ?v?1\.2",
+    "Zlib": f"zlib(?: {LICENCE})?",
+    "BSL-1.0": rf"(?:boost software {LICENCE}|bsl)(?: version| v)? ?v?1\.0",
+    "Artistic-2.0": rf"artistic(?: {LICENCE})?(?: version| v)? ?v?2\.0",
+    "OFL-1.1": rf"(?:(?:sil )?open font {LICENCE}|ofl)(?: version| v)? ?v?1\.1",
+    "0BSD": f"(?:0bsd|(?:0|zero) clause bsd)(?: {LICENCE})?",
+    "PostgreSQL": f"postgresql(?: {LICENCE})?",
+    "WTFPL": "wtfpl",
+}
+SENTENCES["ZlibGrant"] = "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions"
+SENTENCES["BoostGrant"] = f"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this {LICENCE}"
+RULES += [("Zlib", ["ZlibGrant"]), ("BSL-1.0", ["BslName", "BoostGrant"]), ("BSL-1.0", ["BoostGrant"])]
+for number, (identifier, pattern) in enumerate(OTHERS.items()):
+    name = "BslName" if identifier == "BSL-1.0" else f"Other{number}Name"
+    NAMES[name] = pattern
+    RULES.append((identifier, [name]))
 
 NAME = "(?:" + "|".join(f"(?P<{k}>{v})" for k, v in NAMES.items()) + ")(?= |$)"
 # What stands before the name of a licence that applies.
@@ -95,9 +116,11 @@ NAMED = re.compile(rf"\b{OPENING}{NAME}")
 ANOTHER = re.compile(rf"(?: dual)? (?:and|or)(?: the| a)? {NAME}")
 TITLE = re.compile(rf"(?:the )?{NAME}(?: mit)?(?:(?: [0-9]+)? [a-z]+ (?:19|20)[0-9][0-9]\b.*)?")
 
-# Marks of comments, quotes and lists at the start of a line, and of comments at its end.
-MARKS = re.compile(r"^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|>+|<!--|dnl\b|rem\b)[ \t]*)+|[ \t]*(?:\*+/|-->|#+|\*+)[ \t]*$", re.IGNORECASE | re.MULTILINE)
-ENDS = re.compile(r"[.;:!?]+(?=\s|$)|\n\s*\n|(?<=[.;:!?])\n")
+# Marks of comments, quotes and lists at the start of a line, and of comments at its end, where no blanks are left.
+# A run of marks or stops is only tried from its start, so that one very long run costs no more than its length.
+FIRST_MARKS = re.compile(r"(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|>+|<!--|dnl\b|rem\b)[ \t]*+)++", re.IGNORECASE)
+LAST_MARKS = re.compile(r"(?<![#*-])(?:\*++/|-->|#++|\*++)$")
+ENDS = re.compile(r"(?<![.;:!?])[.;:!?]++(?=\s|$)|\n\s*\n|(?<=[.;:!?])\n")
 TOKENS = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 # One of these words is in every known sentence.
 CUES = (
@@ -111,6 +134,12 @@ def has_cue(text: str) -> bool:
     return any(cue in text for cue in CUES)
 
 
+def _without_marks(line: str) -> str:
+    line = line.strip(" \t")
+    marks = FIRST_MARKS.match(line)
+    return LAST_MARKS.sub("", line[marks.end() :] if marks else line)
+
+
 def _normalised(sentence: str) -> str:
     return " ".join(TOKENS.findall(sentence.lower()))
 
@@ -136,9 +165,9 @@ def sentence_ids(text: str | None) -> list[str]:
     """Identifiers of the known licence sentences and names of a whole text, in order."""
     if not text or not has_cue(" ".join(text.split())):
         return []
-    text = MARKS.sub("", text.replace("\r\n", "\n"))
+    text = "\n".join(map(_without_marks, text.replace("\r\n", "\n").split("\n")))
     text = re.sub(r"(?i)(spdx-license-identifier):", r"\1", text)
-    text = re.sub(r"(?i)\b(v|version)\.\s*(?=[0-9])", r"\1 ", text)
+    text = re.sub(r"(?i)\b(v|version)\.\s*+(?=[0-9])", r"\1 ", text)
     text = re.sub(r"(?<=[0-9])\+(?!\w)", " or later", text)
     return [x for sentence in ENDS.split(text) if has_cue(" ".join(sentence.split())) for x in _identifiers(sentence)]
 

@@ -19,10 +19,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.llm.storage import new_folder
+
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "[A-Za-z0-9._%+-]"
 # A run is only tried from its start (or from the end of the last match), and no run is given back,
@@ -50,6 +53,11 @@ GAZETTEER = {
 FOR_IT = r"(?i)\b(e-?mail|mail|contact|write|phone|tel|call|fax|mobile|card|visa|ip|host|server|correo|courriel|telefon|karte|carte|tarjeta)\b"
 AGAINST_IT = r"(?i)\b(version|isbn|issn|order|invoice|serial|section|page|part|no|nr|id)\b"
 CONTEXT = 30
+SPAN = "struct<kind:int,start:int,end:int,found:string,before:string,after:string>"
+# Long lists are gone through in parts of this many entries.
+LIST_PART = 128
+# Texts are cut into blocks of this many characters where parts of them are looked up by place.
+BLOCK = 1024
 LABELERS = ["shape", "gazetteer", "context"]
 FEATURES = ["kind", "gazetteer", "context", "apart"]
 
@@ -78,61 +86,106 @@ def _holds(kind: str, found: Column, strict: bool) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values``, all earlier ones combined, starting from 0.
+
+    A list that grows inside ``aggregate`` is copied at every step.  Here, each value adds up the
+    full parts before its own, and the values before it in its part.
+    """
+    total = lambda some: F.aggregate(some, F.lit(0), combine)
+    part_of = lambda i: F.floor(i / LIST_PART).cast("int")
+
+    def within_parts(values: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), part_of(F.size(values))), lambda c: total(F.slice(values, c * LIST_PART + 1, LIST_PART)))
+        before = _with(parts, lambda parts: F.transform(parts, lambda _, c: total(F.slice(parts, F.lit(1), c))))
+        own = lambda i: total(F.slice(values, part_of(i) * LIST_PART + 1, i % LIST_PART))
+        return _with(before, lambda before: F.transform(values, lambda _, i: combine(F.get(before, part_of(i)), own(i))))
+
+    return _with(values, within_parts)
+
+
 def _matches(text: Column, kind: str, strict: bool) -> Column:
-    """Valid matches of one pattern, in order: (kind, start, end, found), places counted in code points.
+    """Valid matches of one pattern, in order, with the text around them; places count code points.
 
-    The text between the matches gives their places: ``split`` returns it
-    for the same pattern.
+    The text between the matches gives their places: ``split`` returns it for the same pattern.
     """
     pattern = F.lit((STRICT if strict else LOOSE)[kind])
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found")
     )
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
+    size = lambda part: F.length(part["between"]) + F.coalesce(F.length(part["found"]), F.lit(0))
 
-    def place(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+    def placed(parts: Column, valid: Column) -> Column:
+        def span(i: Column, places: Column) -> Column:
+            part = F.get(parts, i)
+            start = F.get(places, i) + F.length(part["between"])
+            return F.struct(
+                F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), (start + F.length(part["found"])).alias("end"),
+                part["found"].alias("found"), F.right(part["between"], F.lit(CONTEXT)).alias("before"),
+                F.left(F.get(parts, i + 1)["between"], F.lit(1)).alias("after"),
+            )
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda state: state["spans"])
-    valid = F.filter(placed, lambda s: s["found"].isNotNull() & _holds(kind, s["found"], strict))
-    return F.when(text.rlike(NEEDS[kind]), valid).otherwise(none)
+        places = _before_each(F.transform(parts, size), lambda a, b: a + b)
+        return _with(places, lambda places: F.transform(valid, lambda i: span(i, places)))
 
+    def spans(parts: Column) -> Column:
+        holds = lambda part: part["found"].isNotNull() & _holds(kind, part["found"], strict)
+        valid = F.filter(F.transform(parts, lambda part, i: F.when(holds(part), i)), lambda i: i.isNotNull())
+        return _with(valid, lambda valid: F.when(F.size(valid) > 0, placed(parts, valid)).otherwise(none))
 
-def _spans(text: Column, strict: bool) -> Column:
-    """All valid matches, in the order of KINDS and then of their start."""
+    return F.when(text.rlike(NEEDS[kind]), _with(parts, spans)).otherwise(none)
 
-    def of(i: int, kind: str) -> Column:
-        return F.transform(_matches(text, kind, strict), lambda s: F.struct(
-            F.lit(i).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found")
+
+def _apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that touch none of ``others``, which are first looked at in parts."""
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def bounds(part: Column) -> Column:
+        start, end = F.transform(part, lambda s: s["start"]), F.transform(part, lambda s: s["end"])
+        return F.struct(F.array_min(start).alias("start"), F.array_max(end).alias("end"), part.alias("spans"))
+
+    def free(others: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(others) - 1) / LIST_PART).cast("int")), lambda c: _with(
+            F.slice(others, c * LIST_PART + 1, LIST_PART), bounds
         ))
+        near = lambda s, part: F.when(touch(s, part), F.exists(part["spans"], lambda other: touch(s, other))).otherwise(False)
+        return _with(parts, lambda parts: F.filter(spans, lambda s: ~F.exists(parts, lambda part: near(s, part))))
+
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), _with(others, free)).otherwise(spans)
 
-    return F.concat(*[of(i, kind) for i, kind in enumerate(KINDS)])
 
+def _candidates(documents: DataFrame) -> DataFrame:
+    """(row, base, more): every row with its strict spans, and the loose ones that touch none of them.
 
-def _with_candidates(documents: DataFrame) -> DataFrame:
-    """Add ``_base`` (strict spans) and ``_more`` (loose spans that touch none of them)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = documents.withColumn("_base", _spans(text, True)).withColumn("_more", _spans(text, False))
-    overlaps = lambda a: F.exists("_base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
-    return found.withColumn("_more", F.filter("_more", lambda a: ~overlaps(a)))
+    They are written once, since the classifier learns from all of them before any is judged.
+    """
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    found = documents.select(F.struct(*documents.columns).alias("row"))
+    found = found.select("row", *[
+        F.concat(*[_matches(text, kind, strict) for kind in KINDS]).alias(name) for name, strict in (("base", True), ("more", False))
+    ])
+    folder = new_folder(documents.sparkSession, "personal-data")
+    found.withColumn("more", _apart_from(F.col("more"), F.col("base"))).write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
 
 
 def _features(span: Column, shape: int) -> dict[str, Column]:
     """What the labelers say of a span (1 for, 0 against, -1 nothing), and whether it stands apart from other words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
     patterns = F.array(*[F.lit(GAZETTEER[k]) for k in KINDS])
     known = F.regexp_like(span["found"], F.element_at(patterns, span["kind"] + 1))
+    before = span["before"]
     return {
         "kind": span["kind"],
         "shape": F.lit(shape),
         "gazetteer": known.cast("int"),
         "context": F.when(before.rlike(FOR_IT), 1).when(before.rlike(AGAINST_IT), 0).otherwise(-1),
-        "apart": (~before.rlike(r"[\p{L}0-9_=/]$") & ~after.rlike(r"[\p{L}0-9_=/]")).cast("int"),
+        "apart": (~before.rlike(r"[\p{L}0-9_=/]$") & ~span["after"].rlike(r"[\p{L}0-9_=/]")).cast("int"),
     }
 
 
@@ -181,10 +234,10 @@ def _fit(candidates: DataFrame) -> dict[tuple[int, int], float]:
     """Classifier weights learnt from all spans of all documents."""
 
     def exploded(column: str, shape: int) -> DataFrame:
-        spans = candidates.where(F.size(column) > 0).select("text", F.explode(column).alias("_span"))
-        return spans.select(*[c.alias(n) for n, c in _features(F.col("_span"), shape).items()])
+        spans = candidates.select(F.explode(column).alias("span"))
+        return spans.select(*[c.alias(n) for n, c in _features(F.col("span"), shape).items()])
 
-    counted = exploded("_base", 1).unionAll(exploded("_more", -1)).groupBy("shape", *FEATURES).count().collect()
+    counted = exploded("base", 1).unionAll(exploded("more", -1)).groupBy("shape", *FEATURES).count().collect()
     votes: dict[tuple[int, ...], int] = defaultdict(int)
     for row in counted:
         votes[tuple(row[k] for k in LABELERS)] += row["count"]
@@ -194,16 +247,10 @@ def _fit(candidates: DataFrame) -> dict[tuple[int, int], float]:
     )
 
 
-def with_personal_data(documents: DataFrame) -> DataFrame:
-    """Add ``base_spans`` and ``spans`` to ``documents`` (…, text): lists of (kind, start, end).
-
-    ``kind`` is a place in KINDS, ``start`` and ``end`` count code points from
-    0, ``end`` is exclusive; both lists go by kind and then by start.
-    ``spans`` has all base spans and the likely ones among the others.  Null
-    and empty texts have none.
-    """
-    candidates = _with_candidates(documents)
-    weights = _fit(candidates.select("text", "_base", "_more"))
+def _found(documents: DataFrame) -> DataFrame:
+    """(row, base_spans, spans) of every row; see ``with_personal_data``."""
+    candidates = _candidates(documents)
+    weights = _fit(candidates)
 
     def likely(span: Column) -> Column:
         values = _features(span, -1)
@@ -215,10 +262,21 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
         return total > 0
 
     plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    added = F.transform(F.filter("_more", likely), plain)
-    found = candidates.withColumn("base_spans", F.transform("_base", plain))
-    found = found.withColumn("spans", F.when(F.size("_more") > 0, F.array_sort(F.concat("base_spans", added))).otherwise(F.col("base_spans")))
-    return found.drop("_base", "_more")
+    base, added = F.transform("base", plain), F.transform(F.filter("more", likely), plain)
+    spans = F.when(F.size("more") > 0, F.array_sort(F.concat(base, added))).otherwise(base)
+    return candidates.select("row", base.alias("base_spans"), spans.alias("spans"))
+
+
+def with_personal_data(documents: DataFrame) -> DataFrame:
+    """Add ``base_spans`` and ``spans`` to ``documents`` (…, text): lists of (kind, start, end).
+
+    ``kind`` is a place in KINDS, ``start`` and ``end`` count code points from
+    0, ``end`` is exclusive; both lists go by kind and then by start.
+    ``spans`` has all base spans and the likely ones among the others.  Null
+    and empty texts have none.  Columns of these names are replaced.
+    """
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("base_spans", "spans")]
+    return _found(documents).select(*kept, "base_spans", "spans")
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -239,16 +297,25 @@ def masked(documents: DataFrame) -> DataFrame:
     other is removed with it.  Texts without spans, null included, stay as they are.
     """
     names = F.array(*map(F.lit, KINDS))
+    has_spans = F.size("spans") > 0
+    blocks = F.when(has_spans, F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    found = _found(documents).select("row", "spans", blocks.alias("blocks"), F.array_max(F.transform("spans", lambda s: s["end"])).alias("last"))
+
+    def between(start: Column, end: Column) -> Column:
+        """Part of the text, taken from the few blocks that hold it."""
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice("blocks", first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+    def mask(span: Column, at: Column) -> Column:
+        """The text since the last span and the name of this one; nothing if it begins inside an earlier one."""
+        name = F.concat(F.lit("["), F.element_at(names, span["kind"] + 1), F.lit("]"))
+        return F.when(span["start"] >= at, F.concat(between(at, span["start"]), name)).otherwise("")
+
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def put(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mask = F.when(span["start"] < state["at"], "").otherwise(F.concat(F.lit("["), F.element_at(names, span["kind"] + 1), F.lit("]")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.array_append(state["parts"], F.concat(between, mask)).alias("parts"))
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    text = F.when(F.size("spans") > 0, F.aggregate(by_place, first, put, rest)).otherwise(F.col("text"))
-    # The row travels as one column, so that none of its columns can clash with those added here.
-    found = with_personal_data(documents.select("text", F.struct(*documents.columns).alias("_row")))
-    return found.withColumn("_row", F.col("_row").withField("text", text)).select("_row.*")
+    parts = _with(by_place, lambda spans: _with(
+        _before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)),
+        lambda ends: F.array_join(F.transform(spans, lambda s, i: mask(s, F.get(ends, i))), ""),
+    ))
+    text = F.when(has_spans, F.concat(parts, between(F.col("last"), F.length("row.text")))).otherwise(F.col("row.text"))
+    return found.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.boosting import Trees, fit
+from cartflow.llm.storage import hash63, hash_limit
 
 # Kinds of UTF-8 bytes whose shares are statistics.
 BYTE_KINDS = {
@@ -51,13 +52,11 @@ def text_statistics(text: str | None) -> list[float]:
 def learn_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Trees:
     """Fit the trees to ``labels`` (doc_id, quality) of ``documents`` (doc_id, text).
 
-    At most about ``sample_rows`` labelled documents are read, chosen by a
-    hash of their id and taken whole.  Labels other than 0 and 1 are left out.
+    About ``sample_rows`` labelled documents are read, or all if there are fewer: those
+    whose ids have the smallest hashes, taken whole.  Labels other than 0 and 1 are left out.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
-    parts = 1 << 20
-    share = int(parts * sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)
+    chosen = known.where(hash63("doc_id") <= hash_limit(sample_rows, known.count()))
 
     @F.pandas_udf("array<double>")
     def statistics(texts: pd.Series) -> pd.Series:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_ID = "_row_id"
@@ -40,6 +40,15 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def hash_limit(wanted: int, rows: int) -> int:
+    """Limit under which the 63-bit hashes (``hash63``) of about ``wanted`` of ``rows`` rows lie, at any number of rows."""
+    return min((1 << 63) - 1, (wanted << 63) // max(1, rows))
+
+
+def hash63(column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(column), 1)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return the written rows.
 

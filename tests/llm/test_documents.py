@@ -25,7 +25,7 @@ from cartflow.llm import (
     token_files,
 )
 from cartflow.llm.components import connected_components
-from cartflow.llm.storage import new_folder
+from cartflow.llm.storage import hash63, hash_limit, new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, spans string, component string, ids string"
 LONG = "the quick brown fox jumps over the lazy dog again and " * 4000
@@ -262,6 +262,18 @@ def test_personal_data_matches_plain_patterns(spark, no_documents):
     assert personal_data.masked(no_documents).count() == 0
 
 
+def test_personal_data_in_very_long_lists(spark):
+    """Made-up lists of numbers and addresses: many near misses, and many finds of both patterns side by side."""
+    numbers = " , ".join(str(i) for i in range(10, 200_010))
+    mails = ", ".join(f"Name{i}@example.com or name{i} [at] example [dot] org" for i in range(20_000))
+    documents = spark.createDataFrame(rows(numbers, mails, mails[:2000]), SCHEMA)
+    found = personal_data.with_personal_data(documents).orderBy("doc_id").collect()
+    assert [len(r.base_spans) for r in found] == [0, 20_000, mails[:2000].count("@")]
+    masked = personal_data.masked(documents).orderBy("doc_id").collect()
+    assert masked[0].text == numbers
+    assert masked[1].text.count("[email]") == len(found[1].spans) and "@" not in masked[1].text
+
+
 def test_labelers_that_agree_are_trusted():
     votes = {(1, 1, 1): 50, (1, 1, -1): 30, (-1, 0, 0): 60, (-1, 1, 1): 5, (-1, 0, -1): 20}
     real = personal_data.learn_reliability(votes)
@@ -281,6 +293,56 @@ def test_languages(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language.with_language(odd_documents, untaught).collect()} == {"und"}
 
 
+def test_samples_are_never_empty_at_any_size():
+    for count in (1, 2000, 3 * 10**9, 10**13):
+        limit = hash_limit(2000, count)
+        assert 0 < limit < 1 << 63
+        assert count <= 2000 or abs(limit / 2**63 * count - 2000) < 1
+
+
+def test_samples_have_the_smallest_hashes(spark):
+    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("en").alias("lang"))
+    hashes = documents.select(hash63("doc_id").alias("h"))
+    assert hashes.where("h < 0").count() == 0
+    assert abs(hashes.where(F.col("h") <= hash_limit(2000, 20_000)).count() - 2000) < 200
+
+
+def test_languages_without_letters_win_nothing(spark):
+    taught = rows(*["the house and the garden"] * 5, lang="en") + rows(*["12 34 ..."] * 5, lang="xx", first=9)
+    model = language.learn_languages(spark.createDataFrame(taught, SCHEMA))
+    assert model.languages == ["en"]
+    # One language has words of one letter only, so it has no long groups.
+    taught += rows(*["a b c"] * 5, lang="yy", first=20)
+    model = language.learn_languages(spark.createDataFrame(taught, SCHEMA))
+    assert language.predict("houses", model, language._Remembered(model))[0] == "en"
+
+
+def test_chinese_numbers_are_letters(spark):
+    model = language.learn_languages(spark.createDataFrame(rows(*["二百 三千"] * 3, lang="zh") + rows("one two", lang="en", first=5), SCHEMA))
+    predict = lambda text: language.predict(text, model, language._Remembered(model))[0]
+    assert [predict(t) for t in ("二百", "½ ²", "one")] == ["zh", "und", "en"]
+
+
+@pytest.mark.parametrize("filler", [" ", "#", "*", ".", "-", "\n", " \n", "\t.", "v. "])
+def test_long_runs_near_a_licence_are_quick(filler):
+    text = "license" + filler * 200_000 + "x\nReleased under the MIT License."
+    assert licences.licences_of(licences.sentence_ids(text)) == ["MIT"]
+
+
+def test_more_licences_by_text_and_name():
+    expected = {
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions:": ["Zlib"],
+        "Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission is hereby granted, free of charge, to any person or "
+        "organization obtaining a copy of the software and accompanying documentation covered by this license": ["BSL-1.0"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "Licensed under the EUPL, Version 1.2 only.": ["EUPL-1.2"],
+        "Released under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "Distributed under Creative Commons Zero v1.0 Universal": ["CC0-1.0"],
+    }
+    assert {text: licences.licences_of(licences.sentence_ids(text)) for text in expected} == expected
+
+
 def test_licences(spark, odd_documents):
     bsd = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
