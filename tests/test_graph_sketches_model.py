@@ -132,5 +132,5 @@ def test_long_chain_settles(spark):
     # Made-up chain: customer i shares group i with customer i + 1, so the component's diameter is 200.
     rows = [(f"c{i:04d}", f"g{i}") for i in range(200)] + [(f"c{i + 1:04d}", f"g{i}") for i in range(200)]
     df = spark.createDataFrame(rows, "entity string, grp string")
-    got = {r["entity"]: (r["component"], r["component_size"]) for r in linked_components(df, "entity", "grp", max_rounds=30).collect()}
+    got = {r["entity"]: (r["component"], r["component_size"]) for r in linked_components(df, "entity", "grp").collect()}
     assert got == union_find_groups(rows)

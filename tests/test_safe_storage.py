@@ -42,7 +42,7 @@ def test_reports_see_files_that_changed_since_the_last_one(spark, sf0001, tmp_pa
     folder = tmp_path / "shop"
     folder.mkdir()
     for name, _ in SOURCE_FILES.values():
-        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
     before = jobs.revenue_by_currency(spark, str(folder)).collect()
     stored = TableStore(spark).read("fact_sales").inputFiles()
     assert jobs.revenue_by_currency(spark, str(folder)).collect() == before
