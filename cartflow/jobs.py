@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartflow.config import REPORT_AS_OF
 from cartflow.functions.numbers import exact_mean_double
 from cartflow.operators import graph, profiling, sketches, tables
-from cartflow.plans import audit, features, pipeline, reports, returns_model, validate, web
+from cartflow.plans import audit, features, history, pipeline, reports, returns_model, shopping, validate, web
 from cartflow.plans.load import NightlyLoad
 from cartflow.plans.normalize import (
     flatten_customers,
@@ -374,6 +374,35 @@ def visitors_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     return audit.visitors_without_orders(load.customer_sessions, load.fact_sales)
 
 
+def products_seen_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others that most often occur with it in a shopping session."""
+    return shopping.products_seen_together(nightly_load(spark, folder).kept_web, k=5)
+
+
+def cart_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers put in the cart but neither bought nor removed within a day."""
+    return shopping.cart_reminders(nightly_load(spark, folder).kept_web)
+
+
+def attribute_orders_to_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept order line with the customer's last session before it, and whether the product was seen there."""
+    load = nightly_load(spark, folder)
+    return shopping.orders_with_sessions(load.kept_orders, load.kept_web)
+
+
+# -- customers over time ---------------------------------------------------------
+
+def feature_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer features as they stood at each past month end, to train models on what was known then."""
+    load = nightly_load(spark, folder)
+    return history.features_by_month(_stored(spark, folder, "fact_sales"), load.returns_tagged, load.kept_web)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For the customers who first ordered in a month, how many order again in each later month."""
+    return history.cohort_retention(_stored(spark, folder, "fact_sales"))
+
+
 # -- general table operations on the raw and cleaned sources -------------------
 
 def filter_prefix(spark: SparkSession, folder: str) -> DataFrame:
