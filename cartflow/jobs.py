@@ -85,15 +85,11 @@ def validate_web_events(spark: SparkSession, folder: str) -> DataFrame:
 def orders_kept_and_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised order lines with their reason and a kept flag; kept and quarantined lines are also
     stored as two tables, ``orders_kept`` and ``orders_quarantine``."""
-    t = nightly_load(spark, folder).orders_tagged
-    kept_lines, quarantine = audit.split_orders(t)
+    kept_lines, quarantine = audit.split_orders(nightly_load(spark, folder).orders_tagged)
     store = _store(spark, folder)
-    store.write("orders_kept", kept_lines)
-    store.write("orders_quarantine", quarantine)
-    return t.select(
-        "line_no", "order_id", "customer_id", "product_id", "quantity", "amount", "currency", "order_date",
-        "reject_reason", F.col("reject_reason").isNull().alias("kept"),
-    )
+    kept = store.write("orders_kept", kept_lines).withColumn("reject_reason", F.lit(None).cast("string"))
+    rejected = store.write("orders_quarantine", quarantine)
+    return kept.unionByName(rejected).withColumn("kept", F.col("reject_reason").isNull())
 
 
 def dedup_orders_keep_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +106,9 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected line of every source with its source, line number and reason; also written to the reject log."""
     load = nightly_load(spark, folder)
     path = f"{TableStore(spark).root}/reject_log"
-    exports.append_reject_log(load.reject_log, path, load.cfg.as_of_date().isoformat())
-    return load.reject_log
+    run_id = load.cfg.as_of_date().isoformat()
+    exports.append_reject_log(load.reject_log, path, run_id)
+    return exports.read_reject_log(spark, path, run_id)
 
 
 def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,14 +233,12 @@ def total_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """USD net revenue and sales rows per customer country and calendar month."""
-    load = nightly_load(spark, folder)
-    return reports.monthly_revenue_by_country(load.fact_sales, load.dim_customers)
+    return reports.monthly_revenue_by_country(_stored(spark, folder, "fact_sales"), _stored(spark, folder, "dim_customers"))
 
 
 def premium_vs_standard_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers, sales rows, USD spend and returned share for premium and other customers."""
-    load = nightly_load(spark, folder)
-    return reports.premium_vs_standard_revenue(load.fact_sales, load.dim_customers)
+    return reports.premium_vs_standard_revenue(_stored(spark, folder, "fact_sales"), _stored(spark, folder, "dim_customers"))
 
 
 def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,28 +297,27 @@ def top_k_orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyers_without_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers with no kept web activity."""
-    return features.buyers_without_sessions(nightly_load(spark, folder).feature_customers)
+    return features.buyers_without_sessions(_stored(spark, folder, "feature_customers"))
 
 
 def customer_recency_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers and their USD spend per recency segment."""
-    return features.customer_recency_segments(nightly_load(spark, folder).feature_customers)
+    return features.customer_recency_segments(_stored(spark, folder, "feature_customers"))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of buying customers with two or more sales rows."""
-    return features.repeat_purchase_rate(nightly_load(spark, folder).feature_customers)
+    return features.repeat_purchase_rate(_stored(spark, folder, "feature_customers"))
 
 
 def return_rate_percent_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each buying customer's returned share written as percentage text."""
-    load = nightly_load(spark, folder)
-    return features.return_rate_percent_text(load.fact_sales, load.cfg.as_of_date())
+    return features.return_rate_percent_text(_stored(spark, folder, "fact_sales"), REPORT_AS_OF)
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with the highest USD spend."""
-    return features.top_customers_by_spend(nightly_load(spark, folder).feature_customers, k=20)
+    return features.top_customers_by_spend(_stored(spark, folder, "feature_customers"), k=20)
 
 
 # -- web sessions ---------------------------------------------------------------

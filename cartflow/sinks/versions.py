@@ -42,6 +42,7 @@ class VersionedTables:
         self.root = root.rstrip("/")
         self.keep = keep
         self._written: list[str] = []  # folders made by this object, the only ones it may remove
+        self._known: dict[str, Version] = {}  # published versions never change
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,8 +51,14 @@ class VersionedTables:
         folder = self._path(f"{self.root}/versions")
         if not self._files.exists(folder):
             return []
-        lines = self.spark.read.text(folder.toString(), wholetext=True).collect()
-        return sorted((Version(**json.loads(r.value)) for r in lines), key=lambda v: v.number)
+        for status in self._files.listStatus(folder):
+            name = status.getPath().getName()
+            if name not in self._known and not name.startswith(("_", ".")):
+                stream = self._files.open(status.getPath())
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                self._known[name] = Version(**json.loads(text))
+        return sorted(self._known.values(), key=lambda v: v.number)
 
     def versions(self) -> list[Version]:
         """The versions that are kept, oldest first: the latest of each of the last ``keep`` names."""
