@@ -118,3 +118,5 @@ DEFAULT_CONFIG = ShopConfig()
 
 # The nightly load's reporting date used by the packaged jobs.
 REPORT_AS_OF = dt.date(2026, 7, 1)
+# The month end from which the packaged model looks 90 days ahead; what happened then is known by the reporting date.
+MODEL_AS_OF = dt.date(2026, 3, 31)

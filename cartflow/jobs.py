@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.config import REPORT_AS_OF
+from cartflow.config import MODEL_AS_OF, REPORT_AS_OF
 from cartflow.functions.numbers import exact_mean_double
 from cartflow.operators import graph, profiling, sketches, tables
-from cartflow.plans import audit, features, history, pipeline, reports, returns_model, shopping, validate, web
+from cartflow.plans import audit, features, history, next_order, pipeline, reports, returns_model, shopping, validate, web
 from cartflow.plans.load import NightlyLoad
 from cartflow.plans.normalize import (
     flatten_customers,
@@ -397,6 +397,13 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return history.cohort_retention(_stored(spark, folder, "fact_sales"))
 
 
+def next_order_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customers order again within 90 days: trains and stores the model, and scores a date whose outcome is known."""
+    load = nightly_load(spark, folder)
+    fact = _stored(spark, folder, "fact_sales")
+    return next_order.next_orders(fact, load.returns_tagged, load.kept_web, _store(spark, folder), MODEL_AS_OF)
+
+
 # -- general table operations on the raw and cleaned sources -------------------
 
 def filter_prefix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +50,16 @@ def _session_changes(kept_web: DataFrame) -> DataFrame:
     return sessions.select("customer_id", F.inline(F.filter(changes, lambda c: c["month"].isNotNull())))
 
 
-def features_by_month(fact: DataFrame, returns: DataFrame, kept_web: DataFrame) -> DataFrame:
-    """The customer features as they stood at the end of each month with sales: what came later has no effect.
+def features_by_month(fact: DataFrame, returns: DataFrame, kept_web: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
+    """The customer features as they stood at the end of each month: what came later has no effect.
+
+    ``months`` holds the first days of the months to report, by default of all months with sales.
 
     Orders, returns and sessions are read once and reduced to changes for each customer and month.  Running
     sums over a customer's few changes give the totals, and each change holds until the next one.
     """
-    months = sorted(r.month for r in fact.select(F.trunc("order_date", "month").alias("month")).distinct().collect())
+    if months is None:
+        months = sorted(r.month for r in fact.select(F.trunc("order_date", "month").alias("month")).distinct().collect())
     reporting = F.array(*map(F.lit, months)).cast("array<date>")  # one entry for each calendar month
 
     changes = _order_changes(fact, returns).unionByName(_session_changes(kept_web))
