@@ -1,16 +1,21 @@
 """SentencePiece encoding and decoding by a weighted finite-state transducer.
 
-A model with byte-pair merges is compiled into three parts: the normaliser
-(a leading space, and spaces as the mark ``▁``), the lexicon (runs of letters
-emit pieces) and byte fallback (a letter outside the vocabulary
-emits the pieces of its UTF-8 bytes).  Composed with a text they give a lattice
-of pieces over its letters.  Two neighbouring pieces weigh 0 if the merges leave
-the border between them alone, and infinity if some merge would cross it; the
-shortest path in the tropical semiring is then the one sequence of pieces that
-the merges produce.
+A model with byte-pair merges is compiled into one machine that reads letters
+and writes pieces.  Its states are the beginnings of pieces, and each arc reads
+a letter.  The normaliser is composed with it while it is built: where a piece
+has the mark ``▁``, an arc for a space leads to the same state.  From a state
+where a piece is complete the machine may write it and start again.  Byte
+fallback is one more arc from the start, which reads a letter outside the
+vocabulary and writes the pieces of its UTF-8 bytes.
+
+A second machine weighs the borders of pieces; its state is the last piece
+written.  Two neighbours weigh 0 if the merges leave the border between them
+alone, and infinity if some merge would cross it.  Both are composed with the
+text, and the shortest path in the tropical semiring (weights add up along a
+path, and the least total wins) is the sequence of pieces that the merges produce.
 
 Where no piece reaches across two neighbouring characters, no path is lost by
-cutting the text between them: in front of the marks, around line ends, and in
+cutting the text between them: in front of spaces, around line ends, and in
 front of a stop or comma.  The path of each different part is computed once and
 remembered.
 """
@@ -50,11 +55,7 @@ class PieceTransducer:
         self.scores = {p: vocabulary.get_score(i) for p, i in self.ids.items()}
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("the model joins words to one piece")
-        # The longest piece that starts with three letters; others have two at most.
-        self.longest: dict[str, int] = {}
-        for piece in self.ids:
-            if len(piece) > 2:
-                self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 0))
+        self._compile()
         self.output = [b""] * size
         for piece, i in self.ids.items():
             self.output[i] = piece.replace(MARK, " ").encode()
@@ -67,13 +68,30 @@ class PieceTransducer:
         self.paths: dict[str, bytes] = {}
         self.parts = re.compile(self._cuts())
 
+    def _compile(self) -> None:
+        """Build the machine: the arcs of each state by letter, and the piece that is complete there."""
+        self.arcs: list[dict[str, int]] = [{}]
+        self.complete: list[str | None] = [None]
+        for piece in self.ids:
+            state = 0
+            for letter in piece:
+                to = self.arcs[state].get(letter)
+                if to is None:
+                    to = len(self.arcs)
+                    self.arcs.append({})
+                    self.complete.append(None)
+                    self.arcs[state].update(dict.fromkeys(MARK + " " if letter == MARK else letter, to))
+                state = to
+            self.complete[state] = piece
+
     def _cuts(self) -> str:
-        """Pattern of the parts of a marked text between which no piece, and so no merge, can reach."""
+        """Pattern of the parts of a text between which no piece, and so no merge, can reach."""
         line_end = "" if any("\n" in p for p in self.ids) else "\n"
-        other = f"{MARK}*[^{MARK}{line_end}]+|{MARK}+|\n"
+        space = f"[ {MARK}]"
+        other = f"{space}*[^ {MARK}{line_end}]+|{space}+|\n"
         if any(re.search(f"[{LETTERS}][.,]", p) for p in self.ids):
             return other
-        return f"{MARK}*[{LETTERS}]+(?=[{MARK}\n.,])|{other}"
+        return f"{space}*[{LETTERS}]+(?=[ {MARK}\n.,])|{other}"
 
     def merges(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours are joined again and again, leftmost first on a tie."""
@@ -95,40 +113,38 @@ class PieceTransducer:
         return weight
 
     def shortest_path(self, part: str) -> list[str]:
-        """Pieces of the lightest path through the lattice of ``part``.
+        """Pieces of the lightest path through the machines composed with ``part``.
 
-        All weights are 0 or infinity, so the first path that reaches the end
-        without an infinite weight is the lightest.  Longer pieces are tried
-        first.  Only one light path leads to a place, so a place that was
-        reached before is not tried again.  A letter that is no piece is an
-        arc of its own and stands for its bytes.
+        A state of the composition is a place in ``part`` and the last piece
+        written.  The merges cut the text up to a place in one way only, so of
+        all states at a place one at most has a finite weight, and that one is kept.
         """
-        ids, borders, longest, end = self.ids, self.borders, self.longest, len(part)
-        path, before, at, previous, reached = [], [], 0, "", set()
-        to = longest.get(part[:3], 2)
-        while at < end:
-            if to > end:
-                to = end
-            while to > at:
-                piece = part[at:to]
-                if (piece in ids or to == at + 1) and to not in reached:
-                    weight = borders.get((previous, piece))
+        arcs, complete, borders, end = self.arcs, self.complete, self.borders, len(part)
+        total = [0.0] + [math.inf] * end
+        last = [""] * (end + 1)
+        for at in range(end):
+            if total[at] == math.inf:
+                continue
+            before, state, to = last[at], 0, at
+            while to < end:
+                state = arcs[state].get(part[to])
+                to += 1
+                piece = complete[state] if state is not None else None
+                if piece is None and to == at + 1:
+                    piece = part[at]  # byte fallback
+                if piece is not None:
+                    weight = borders.get((before, piece))
                     if weight is None:
-                        weight = self.border(previous, piece)
-                    if not weight:
-                        break
-                to -= 1
-            if to > at:
-                reached.add(to)
-                path.append(piece)
-                before.append(at)
-                at, previous = to, piece
-                to = at + longest.get(part[at : at + 3], 2)
-            else:
-                path.pop()
-                to, at = at - 1, before.pop()
-                previous = path[-1] if path else ""
-        return path
+                        weight = self.border(before, piece)
+                    if total[at] + weight < total[to]:
+                        total[to], last[to] = total[at] + weight, piece
+                if state is None:
+                    break
+        path = []
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
     def part_ids(self, part: str) -> bytes:
         found: list[int] = []
@@ -147,7 +163,7 @@ class PieceTransducer:
         if not text:
             return np.zeros(0, dtype="<i4")
         known = self.paths
-        parts = self.parts.findall(MARK + text.replace(" ", MARK))
+        parts = self.parts.findall(" " + text)
         return np.frombuffer(b"".join([known.get(p) or self.part_ids(p) for p in parts]), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> str:
