@@ -116,30 +116,31 @@ class PieceTransducer:
         """Pieces of the lightest path through the machines composed with ``part``.
 
         A state of the composition is a place in ``part`` and the last piece
-        written.  The merges cut the text up to a place in one way only, so of
-        all states at a place one at most has a finite weight, and that one is kept.
+        written.  The merges cut the text up to a place in one way only, so at
+        each place one state at most has a finite total, which is 0.  The search
+        takes the lightest open state, of several the one reached last, by the
+        longest piece; borders that it never meets are not weighed.
         """
         arcs, complete, borders, end = self.arcs, self.complete, self.borders, len(part)
-        total = [0.0] + [math.inf] * end
-        last = [""] * (end + 1)
-        for at in range(end):
-            if total[at] == math.inf:
-                continue
-            before, state, to = last[at], 0, at
-            while to < end:
-                state = arcs[state].get(part[to])
+        last, waiting, at = {0: ""}, [], 0
+        while at < end:
+            state, to = 0, at
+            while to < end and (state := arcs[state].get(part[to])) is not None:
                 to += 1
-                piece = complete[state] if state is not None else None
-                if piece is None and to == at + 1:
-                    piece = part[at]  # byte fallback
-                if piece is not None:
-                    weight = borders.get((before, piece))
-                    if weight is None:
-                        weight = self.border(before, piece)
-                    if total[at] + weight < total[to]:
-                        total[to], last[to] = total[at] + weight, piece
-                if state is None:
-                    break
+                if complete[state] is not None:
+                    waiting.append((at, to, complete[state]))
+                elif to == at + 1:
+                    waiting.append((at, to, part[at]))  # byte fallback
+            if to == at:
+                waiting.append((at, at + 1, part[at]))
+            while True:
+                start, at, piece = waiting.pop()
+                if at not in last:
+                    pair = last[start], piece
+                    weight = borders.get(pair)
+                    if (self.border(*pair) if weight is None else weight) == 0:
+                        break
+            last[at] = piece
         path = []
         while end:
             path.append(last[end])
