@@ -8,19 +8,27 @@ files.  Older versions stay on disk until someone removes them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "shop"
 
 
+def _literal(text: str) -> str:
+    """``text`` as a string of SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Write and read named output tables in one catalog database.
 
     Each version of a table lives at ``<root>/<name>/version-<id>``, by default
     under the session's warehouse folder (``spark.sql.warehouse.dir``).
-    ``made_from`` names the input of the tables; it is stored with each.
+    ``made_from`` names the input of the tables; a digest of it is part of the
+    folder's name, so rows and origin always change together.
     """
 
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, root: str | None = None,
@@ -40,18 +48,36 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the rows written."""
-        path = f"{self.location(name)}/version-{uuid.uuid4().hex}"
+        """Replace table ``name`` with ``df`` and return the rows written.
+
+        The table of the catalog is pointed at the new files in one step, so readers find the old rows or the new
+        ones, and of several writers the last one wins.  Only when the columns change is it dropped and made anew.
+        """
+        path = f"{self.location(name)}/{self._origin()}{uuid.uuid4().hex}"
         df.write.format(self.fmt).save(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")  # its files stay
-        self.spark.catalog.createTable(
-            self.qualified(name), path=path, source=self.fmt, schema=df.schema, description=self.made_from
-        )
-        return self.spark.read.schema(df.schema).format(self.fmt).load(path)
+        written = self.spark.read.schema(df.schema).format(self.fmt).load(path)
+        table = self.qualified(name)
+        if self.exists(name) and self.read(name).dtypes != df.dtypes:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # its files stay
+        if not self.exists(name):
+            try:
+                self.spark.catalog.createTable(table, path=path, source=self.fmt, schema=df.schema)
+            except AnalysisException as error:  # another writer may have made it just now
+                if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                    raise
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
+        return written
+
+    def _origin(self) -> str:
+        """How the folder of a version made from this store's input begins."""
+        return f"version-{hashlib.sha256(self.made_from.encode()).hexdigest()[:32]}-"
 
     def is_current(self, name: str) -> bool:
         """Whether the table is there and was made from this store's input."""
-        return self.exists(name) and self.spark.catalog.getTable(f"{self.database}.{name}").description == self.made_from
+        if not self.exists(name):
+            return False
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
+        return any(f"/{self._origin()}" in row["data_type"] for row in details.collect())
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

@@ -38,6 +38,23 @@ def test_a_version_that_is_being_read_survives_the_next_write(spark, tmp_path):
     assert store.is_current("t") and not TableStore(spark, "versions_test", str(tmp_path), made_from="y").is_current("t")
 
 
+def test_a_table_never_goes_missing_while_it_is_replaced(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, "replace_test", str(tmp_path / "it's here"), made_from="a 'quoted' \\\\ name")
+    nested = spark.range(3).withColumn("s", F.struct(F.lit(1).alias("odd name"), F.array(F.lit("x")).alias("b")))
+    store.write("t", nested)
+    statements, run = [], spark.sql
+
+    def watched(statement, *rest, **named):
+        assert store.exists("t") and store.read("t").count() in (3, 5)
+        statements.append(statement)
+        return run(statement, *rest, **named)
+
+    monkeypatch.setattr(spark, "sql", watched)
+    store.write("t", nested.unionByName(nested.limit(2)))
+    assert statements and not any("DROP" in s for s in statements)
+    assert store.read("t").count() == 5 and store.is_current("t")
+
+
 def test_reports_see_files_that_changed_since_the_last_one(spark, sf0001, tmp_path):
     folder = tmp_path / "shop"
     folder.mkdir()
