@@ -110,6 +110,29 @@ def test_first_lines_of_hot_ids_are_found_without_gathering_their_lines(spark):
     assert any("hashpartitioning(line_no" in line for line in by_id), by_id
 
 
+def test_lines_meet_unknown_ids_where_they_are_read(spark, monkeypatch):
+    from cartflow.plans import validate
+
+    # Made-up log lines: every third customer and every fifth product is not listed.
+    rows = [(i, f"C{i % 3}", f"P{i % 5}") for i in range(300)] + [(300, None, "P1"), (301, "C1", None)]
+    lines = spark.createDataFrame(rows, "line_no bigint, customer_id string, product_id string")
+    customers = spark.createDataFrame([("C1",), ("C2",), ("C2",), (None,)], "customer_id string")
+    products = spark.createDataFrame([(f"P{i}",) for i in range(1, 5)], "product_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tagged = validate.tag_web_events(lines, customers, products)
+        assert "hashpartitioning(" not in plan_text(tagged)
+        monkeypatch.setattr(validate, "BROADCAST_IDS", 0)  # too many unknown ids to send
+        dealt = validate.tag_web_events(lines, customers, products)
+        assert "hashpartitioning(" in plan_text(dealt)
+        reasons = {r["line_no"]: r["reject_reason"] for r in tagged.collect()}
+        assert reasons == {r["line_no"]: r["reject_reason"] for r in dealt.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    kept = {i for i, reason in reasons.items() if reason is None}
+    assert len(reasons) == len(rows) and kept == {i for i in range(300) if i % 3 and i % 5}
+
+
 def test_row_number_within_groups_spanning_partitions(spark):
     from cartflow.operators.ordering import row_number_within
 
