@@ -140,10 +140,11 @@ def stream_orders(spark: SparkSession, input_dir: str, dims: OrderDimensions, st
     )
 
 
-def run_order_stream(spark: SparkSession, input_dir: str, dims: OrderDimensions, root: str) -> BatchStore:
+def run_order_stream(spark: SparkSession, input_dir: str, dims: OrderDimensions, root: str,
+                     files_per_batch: int = 1) -> BatchStore:
     """Process every order file currently in ``input_dir`` as a stream and wait until done."""
     store = BatchStore(spark, f"{root}/tables")
-    query = stream_orders(spark, input_dir, dims, store, f"{root}/checkpoint")
+    query = stream_orders(spark, input_dir, dims, store, f"{root}/checkpoint", files_per_batch)
     query.awaitTermination()
     return store
 

@@ -114,9 +114,9 @@ def stream_web_events(spark: SparkSession, input_dir: str, customers: DataFrame,
 
 
 def run_web_stream(spark: SparkSession, input_dir: str, customers: DataFrame, kept_products: DataFrame,
-                   root: str, cfg: ShopConfig = DEFAULT_CONFIG) -> BatchStore:
+                   root: str, cfg: ShopConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> BatchStore:
     """Process every web-event file currently in ``input_dir`` as a stream and wait until done."""
     store = BatchStore(spark, f"{root}/tables")
-    query = stream_web_events(spark, input_dir, customers, kept_products, store, f"{root}/checkpoint", cfg=cfg)
+    query = stream_web_events(spark, input_dir, customers, kept_products, store, f"{root}/checkpoint", files_per_batch, cfg)
     query.awaitTermination()
     return store
