@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartflow import jobs
-from cartflow.functions.dates import clock_seconds
+from cartflow.functions.dates import clock_seconds, iso_date
 from cartflow.plans import features, history, shopping, web
 
 WEB = "customer_id string, product_id string, session string, event string, timestamp string"
@@ -87,6 +87,12 @@ def test_clock_text(spark):
     assert [r.s for r in df.collect()] == [1772323199, 1, None, None, None, None, None]
 
 
+def test_date_text(spark):
+    texts = ["2026-02-28", "1969-12-31", "2026-02-30", "2026-2-28", " 2026-02-28", "2026-02-28\n", "2026-02-28T00:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_date("t").alias("d"))
+    assert [r.d for r in df.collect()] == [dt.date(2026, 2, 28), dt.date(1969, 12, 31)] + [None] * 7
+
+
 def test_orders_find_their_session(spark, shop):
     folder, kept_web = shop
     lines = defaultdict(list)
