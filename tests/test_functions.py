@@ -51,6 +51,16 @@ def test_kv_value(spark):
     assert one_col(spark, values, kv_value) == ["v", "a", "", None, None, None, "s1"]
 
 
+def test_kv_value_ends_at_the_second_sign(spark):
+    values = ["a==b", "=x", " k=\xa0é v\u3000 =z", "k= \t ", "k=~", "k=!=", "=", "=="]
+    assert one_col(spark, values, kv_value) == ["", "x", "é v", "", "~", "!", "", ""]
+
+
+def test_log_fields_are_cut_without_a_regular_expression(spark):
+    fields = spark.range(1).select(kv_value(F.col("id").cast("string")))
+    assert "split(" not in fields._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_null_tokens_compare_exactly_before_stripping(spark):
     values = list(MISSING_TOKENS) + [" NA", "na", "NONE", "x"]
     got = one_col(spark, values, lambda c: null_tokens(c, MISSING_TOKENS))
