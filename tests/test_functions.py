@@ -98,6 +98,15 @@ def test_parse_order_date(spark, text, expected):
     assert one_col(spark, [text], parse_order_date) == [expected]
 
 
+def test_order_dates_of_all_shapes_are_cast_without_date_patterns(spark):
+    # Made-up dates; zeros in front of a day or month at either end do not matter.
+    values = ["2026-3-004", "004/3/2026", "003-04-2026", "2026-003-04", "2026-3", "2026-03-04\n", None]
+    day = dt.date(2026, 3, 4)
+    assert one_col(spark, values, parse_order_date) == [day, day, day, None, None, None, None]
+    df = spark.createDataFrame([("2026-3-4",)], "v string").select(parse_order_date("v"))
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_round_half_even_2_scales_then_rounds(spark):
     values = [0.125, 1.005, 2.675, 8.345, -0.125, None]
     assert one_col(spark, values, round_half_even_2, "double") == [0.12, 1.0, 2.68, 8.35, -0.12, None]
